@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bokslut.operators import audits as A
 from bokslut.operators import journal as J
 from bokslut.operators import ledger as L
 from bokslut.operators import objects as O
@@ -234,3 +235,57 @@ def sie_vouchers(spark: SparkSession, path: str) -> DataFrame:
 
 def sie_document(spark: SparkSession, path: str) -> DataFrame:
     return X.sie_document(_stored_books(spark, path))
+
+
+# Audits and analyses ------------------------------------------------------
+
+def account_class_conflicts(spark: SparkSession, path: str) -> DataFrame:
+    return A.account_class_conflicts(_books(spark, path))
+
+
+def duplicate_account_codes(spark: SparkSession, path: str) -> DataFrame:
+    return A.duplicate_account_codes(_books(spark, path))
+
+
+def invoice_id_collisions(spark: SparkSession, path: str) -> DataFrame:
+    return A.invoice_id_collisions(_books(spark, path))
+
+
+def raw_imbalances(spark: SparkSession, path: str) -> DataFrame:
+    return A.raw_imbalances(_books(spark, path))
+
+
+def header_period_conflicts(spark: SparkSession, path: str) -> DataFrame:
+    return A.header_period_conflicts(_books(spark, path))
+
+
+def orphan_splits(spark: SparkSession, path: str) -> DataFrame:
+    return A.orphan_splits(_books(spark, path))
+
+
+def backdated_entries(spark: SparkSession, path: str) -> DataFrame:
+    return A.backdated_entries(_books(spark, path))
+
+
+def multi_match_splits(spark: SparkSession, path: str) -> DataFrame:
+    return A.multi_match_splits(_books(spark, path))
+
+
+def open_invoices(spark: SparkSession, path: str) -> DataFrame:
+    return A.open_invoices(_books(spark, path))
+
+
+def customer_sales(spark: SparkSession, path: str) -> DataFrame:
+    return A.customer_sales(_books(spark, path))
+
+
+def vendor_purchases(spark: SparkSession, path: str) -> DataFrame:
+    return A.vendor_purchases(_books(spark, path))
+
+
+def settlement_groups(spark: SparkSession, path: str) -> DataFrame:
+    return A.settlement_groups(_books(spark, path))
+
+
+def book_audit_summary(spark: SparkSession, path: str) -> DataFrame:
+    return A.book_audit_summary(_stored_books(spark, path))
