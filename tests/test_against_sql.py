@@ -69,7 +69,7 @@ CASES = {
     "vendor_purchases": (jobs.vendor_purchases, AQ.VENDOR_PURCHASES_SQL),
 }
 
-SCALES = ["sf0.01", os.path.join("..", "odd")]
+SCALES = ["sf0.01", "odd"]
 
 
 @pytest.mark.parametrize("scale", SCALES)
