@@ -81,10 +81,11 @@ def _matches_with_attrs(books: Books) -> DataFrame:
         by_num = nums.join(owners.withColumnRenamed("invoice_id", "num")
                            .withColumn("invoice_id", F.col("num")), ["book_id", "num"]).select(
             "book_id", "txn_guid", "invoice_guid", *attrs, *_flags(False, False, True))
+        # Invoice attributes depend on the invoice alone, so they ride along as
+        # grouping keys (a hash aggregate, no sort).
         per_txn = (by_txn.unionByName(by_num)
-                   .groupBy("book_id", "txn_guid", "invoice_guid")
-                   .agg(*[F.first(c).alias(c) for c in INVOICE_ATTRS],
-                        F.max("by_txn").alias("by_txn"), F.max("by_lot").alias("by_lot"),
+                   .groupBy("book_id", "txn_guid", "invoice_guid", *INVOICE_ATTRS)
+                   .agg(F.max("by_txn").alias("by_txn"), F.max("by_lot").alias("by_lot"),
                         F.max("by_num").alias("by_num")))
         spread = cand.select("book_id", "txn_guid", "split_guid").join(per_txn, ["book_id", "txn_guid"])
 
@@ -94,9 +95,8 @@ def _matches_with_attrs(books: Books) -> DataFrame:
                   .select("book_id", "txn_guid", "split_guid", "invoice_guid", *attrs,
                           *_flags(False, True, False)))
         return (spread.unionByName(by_lot)
-                .groupBy("book_id", "txn_guid", "split_guid", "invoice_guid")
-                .agg(*[F.first(c).alias(c) for c in INVOICE_ATTRS],
-                     F.max("by_txn").alias("by_txn"), F.max("by_lot").alias("by_lot"),
+                .groupBy("book_id", "txn_guid", "split_guid", "invoice_guid", *INVOICE_ATTRS)
+                .agg(F.max("by_txn").alias("by_txn"), F.max("by_lot").alias("by_lot"),
                      F.max("by_num").alias("by_num")))
     return books.memo("matches", build)
 

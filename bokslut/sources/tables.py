@@ -2,7 +2,8 @@
 
 Each table is read from ``<path>/<name>.parquet`` (a file, or a folder such as
 the one written by :mod:`bokslut.sources.ingest`, partitioned by ``book_id``).
-Repeated rows (copies sharing their identity columns) are kept once.
+Repeated transaction and split rows (copies sharing their identity columns)
+are kept once.
 """
 
 from __future__ import annotations
@@ -33,20 +34,9 @@ def read_table(spark: SparkSession, path: str, name: str,
     return df
 
 
-def dedupe(df: DataFrame, name: str) -> DataFrame:
-    """Keep one row per identity; copies of a record are identical."""
-    _, key = TABLES[name]
-    return df.dropDuplicates(list(key))
-
-
 @dataclass
 class Books:
-    """The raw tables of a set of books, with repeated rows removed.
-
-    ``splits`` is hash-partitioned on ``(book_id, tx_guid)`` while removing
-    copies, so the join to transactions (deduplicated on ``(book_id, guid)``)
-    needs no further shuffle of the largest table.
-    """
+    """The raw tables of a set of books, with repeated rows removed."""
 
     txns: DataFrame
     splits: DataFrame
@@ -87,20 +77,34 @@ class Books:
         self._cache[key] = df
 
 
+# Columns of transactions and splits that the reports use. Copies of a row
+# are removed with a plain DISTINCT over exactly these columns, so every report
+# branch shares one de-duplicated table (and its shuffle) per run.
+TXN_COLUMNS = ["book_id", "guid", "num", "post_date", "enter_date", "description"]
+SPLIT_COLUMNS = ["book_id", "guid", "tx_guid", "account_guid", "lot_guid", "memo", "value_num",
+                 "quantity_denom"]
+
+
 def books_from_raw(raw: dict[str, DataFrame], config: LedgerConfig = DEFAULT_CONFIG,
                    materialize: bool = False) -> Books:
-    """Books from raw DataFrames keyed by table name (already typed)."""
-    splits = raw["splits"].repartition("book_id", "tx_guid").dropDuplicates(
-        ["book_id", "tx_guid", "guid"])
+    """Books from raw DataFrames keyed by table name (already typed).
+
+    Transactions and splits may arrive more than once; a repeated row is an
+    exact copy, so DISTINCT removes it. Transactions are hash-partitioned on
+    (book_id, guid) and splits on (book_id, tx_guid) while doing so, which is
+    also the key of their join. Every other table holds each identity once.
+    """
+    txns = raw["txns"].select(*TXN_COLUMNS).repartition("book_id", "guid").distinct()
+    splits = raw["splits"].select(*SPLIT_COLUMNS).repartition("book_id", "tx_guid").distinct()
     return Books(
-        txns=dedupe(raw["txns"], "txns"),
+        txns=txns,
         splits=splits,
-        accounts=dedupe(raw["accounts"], "accounts"),
-        invoices=dedupe(raw["invoices"], "invoices"),
-        customers=dedupe(raw["customers"], "customers"),
-        vendors=dedupe(raw["book_vendors"], "book_vendors"),
-        fiscal_years=dedupe(raw["fiscal_years"], "fiscal_years"),
-        headers=dedupe(raw["book_headers"], "book_headers"),
+        accounts=raw["accounts"],
+        invoices=raw["invoices"],
+        customers=raw["customers"],
+        vendors=raw["book_vendors"],
+        fiscal_years=raw["fiscal_years"],
+        headers=raw["book_headers"],
         config=config,
         materialize=materialize,
     )
