@@ -14,6 +14,7 @@ from bokslut.operators import vat_sql as VQ
 from bokslut.operators import vouchers_sql as WQ
 from bokslut.operators.sql import with_ledger
 from bokslut.plans import jobs
+from bokslut.plans import sie_sql as XQ
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
@@ -67,6 +68,14 @@ CASES = {
     "open_invoices": (jobs.open_invoices, AQ.OPEN_INVOICES_SQL),
     "customer_sales": (jobs.customer_sales, AQ.CUSTOMER_SALES_SQL),
     "vendor_purchases": (jobs.vendor_purchases, AQ.VENDOR_PURCHASES_SQL),
+    "sie_accounts": (jobs.sie_accounts, XQ.SIE_ACCOUNTS_SQL),
+    "sie_opening": (jobs.sie_opening, XQ.SIE_OPENING_SQL),
+    "sie_closing": (jobs.sie_closing, XQ.SIE_CLOSING_SQL),
+    "sie_results": (jobs.sie_results, XQ.SIE_RESULTS_SQL),
+    "sie_objects": (jobs.sie_objects, XQ.SIE_OBJECTS_SQL),
+    "sie_transactions": (jobs.sie_transactions, XQ.SIE_TRANSACTIONS_SQL),
+    "sie_vouchers": (jobs.sie_vouchers, XQ.SIE_VOUCHERS_SQL),
+    "sie_document": (jobs.sie_document, XQ.SIE_DOCUMENT_SQL),
 }
 
 SCALES = ["sf0.01", "odd"]
