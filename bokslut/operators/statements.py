@@ -51,6 +51,20 @@ def fiscal_periods(books: Books) -> DataFrame:
         F.year("end_date").alias("year_label"), "valid")
 
 
+def calendar_periods(book_ids: DataFrame, year: int) -> DataFrame:
+    """Current (0) and previous (-1) calendar-year periods for each book of ``book_ids``.
+
+    For books whose fiscal year is the calendar year and that have no
+    fiscal_years rows of their own.
+    """
+    years = F.array(F.struct(F.lit(0).alias("year_code"), F.lit(year).alias("y")),
+                    F.struct(F.lit(-1).alias("year_code"), F.lit(year - 1).alias("y")))
+    return (book_ids.select("book_id").distinct().select("book_id", F.inline(years))
+            .select("book_id", F.col("year_code").cast("int"),
+                    F.make_date(F.col("y"), F.lit(1), F.lit(1)).alias("start_date"),
+                    F.make_date(F.col("y"), F.lit(12), F.lit(31)).alias("end_date")))
+
+
 def daily_movements(books: Books) -> DataFrame:
     """Ledger sums per (book, code, posting day): the input of every period figure."""
     return books.memo("daily", lambda: ledger_full(books).groupBy("book_id", "code", "post_date").agg(
