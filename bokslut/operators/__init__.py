@@ -1 +1 @@
-"""DataFrame-to-DataFrame operators of the reporting pipeline."""
+"""DataFrame-to-DataFrame operators: journal, ledger, statements, VAT, objects, vouchers, audits."""

@@ -2,12 +2,9 @@
 
 A transaction matches an invoice when the invoice's ``post_txn`` is the
 transaction, its ``post_lot`` is the split's lot, or its ``id`` equals the
-transaction's ``num``. That OR condition has no equi-join key, so it is
-rewritten as three equi-joins whose results are united and de-duplicated:
-
-* by posting transaction and by number: matched per transaction, then spread
-  over the transaction's splits (a split-less transaction keeps one row);
-* by lot: matched per split.
+transaction's ``num``. That OR condition has no equi-join key, so both sides
+are unpivoted to (kind of match, key) rows and joined once on
+(book_id, kind, key); a split-less transaction matches with a NULL split.
 
 A split matching *k* invoices appears *k* times in the journal and its amount
 counts *k* times in every report; an invoice matching in several ways counts
@@ -63,41 +60,42 @@ def invoice_owners(books: Books) -> DataFrame:
     return inv.join(cust, ["book_id", "owner_guid"], "left").join(vend, ["book_id", "owner_guid"], "left")
 
 
-def _flags(by_txn: bool, by_lot: bool, by_num: bool) -> list:
-    return [F.lit(by_txn).alias("by_txn"), F.lit(by_lot).alias("by_lot"), F.lit(by_num).alias("by_num")]
+def _match_keys(kinds: list[tuple[str, str]]) -> F.Column:
+    """One (kind, key) struct per way of matching, exploded to one row each."""
+    return F.explode(F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(col).alias("key"))
+                               for kind, col in kinds])).alias("k")
 
 
 def _matches_with_attrs(books: Books) -> DataFrame:
-    """Match rows (book_id, txn_guid, split_guid, invoice_guid, flags, invoice attributes)."""
+    """Match rows (book_id, txn_guid, split_guid, invoice_guid, flags, invoice attributes).
+
+    Both sides are unpivoted to (kind, key) rows, where kind is 'txn' (the
+    transaction guid against post_txn), 'num' (the transaction's number
+    against the invoice id) or 'lot' (the split's lot against post_lot), and
+    joined once on (book_id, kind, key). NULL keys are dropped before the
+    join, so NULL never matches. The aggregation then counts an invoice once
+    per candidate however many ways it matches, and records which ways did.
+    A hot key (such as the number '' of one large book) is split by adaptive
+    skew-join handling.
+    """
     def build() -> DataFrame:
         owners = invoice_owners(books)
-        attrs = [F.col(c) for c in INVOICE_ATTRS]
-        cand = transaction_splits(books).select("book_id", "txn_guid", "split_guid", "lot_guid")
-
-        by_txn = owners.where(F.col("post_txn").isNotNull()).select(
-            "book_id", F.col("post_txn").alias("txn_guid"), "invoice_guid", *attrs, *_flags(True, False, False))
-        nums = books.txns.where(F.col("num").isNotNull()).select(
-            "book_id", F.col("guid").alias("txn_guid"), "num")
-        by_num = nums.join(owners.withColumnRenamed("invoice_id", "num")
-                           .withColumn("invoice_id", F.col("num")), ["book_id", "num"]).select(
-            "book_id", "txn_guid", "invoice_guid", *attrs, *_flags(False, False, True))
+        inv_keys = (owners.select("book_id", "invoice_guid", *INVOICE_ATTRS,
+                                  _match_keys([("txn", "post_txn"), ("num", "invoice_id"), ("lot", "post_lot")]))
+                    .select("book_id", "invoice_guid", *INVOICE_ATTRS, "k.kind", "k.key")
+                    .where(F.col("key").isNotNull()))
+        cand_keys = (transaction_splits(books)
+                     .select("book_id", "txn_guid", "split_guid",
+                             _match_keys([("txn", "txn_guid"), ("num", "num"), ("lot", "lot_guid")]))
+                     .select("book_id", "txn_guid", "split_guid", "k.kind", "k.key")
+                     .where(F.col("key").isNotNull()))
+        kind = F.col("kind")
         # Invoice attributes depend on the invoice alone, so they ride along as
         # grouping keys (a hash aggregate, no sort).
-        per_txn = (by_txn.unionByName(by_num)
-                   .groupBy("book_id", "txn_guid", "invoice_guid", *INVOICE_ATTRS)
-                   .agg(F.max("by_txn").alias("by_txn"), F.max("by_lot").alias("by_lot"),
-                        F.max("by_num").alias("by_num")))
-        spread = cand.select("book_id", "txn_guid", "split_guid").join(per_txn, ["book_id", "txn_guid"])
-
-        lots = owners.where(F.col("post_lot").isNotNull()).withColumnRenamed("post_lot", "lot_guid")
-        by_lot = (cand.where(F.col("lot_guid").isNotNull())
-                  .join(lots, ["book_id", "lot_guid"])
-                  .select("book_id", "txn_guid", "split_guid", "invoice_guid", *attrs,
-                          *_flags(False, True, False)))
-        return (spread.unionByName(by_lot)
+        return (cand_keys.join(inv_keys, ["book_id", "kind", "key"])
                 .groupBy("book_id", "txn_guid", "split_guid", "invoice_guid", *INVOICE_ATTRS)
-                .agg(F.max("by_txn").alias("by_txn"), F.max("by_lot").alias("by_lot"),
-                     F.max("by_num").alias("by_num")))
+                .agg(F.max(kind == "txn").alias("by_txn"), F.max(kind == "lot").alias("by_lot"),
+                     F.max(kind == "num").alias("by_num")))
     return books.memo("matches", build)
 
 

@@ -6,8 +6,9 @@ Every function takes ``(spark, path)``, where ``path`` holds the raw tables as
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from bokslut.operators import audits as A
 from bokslut.operators import journal as J
@@ -19,18 +20,19 @@ from bokslut.operators import vouchers as W
 from bokslut.plans import sie as X
 from bokslut.sources.tables import read_books
 
+log = logging.getLogger(__name__)
+
 
 def _books(spark: SparkSession, path: str):
     return read_books(spark, path)
 
 
 def _stored_books(spark: SparkSession, path: str):
-    """Books whose ledger is checkpointed first, for reports that sort and number it.
+    """Books whose ledger is written once first, for reports that sort and number it.
 
-    Checkpointing needs the shared checkpoint folder; without one the plan is
-    simply evaluated in full.
+    The copy goes to the shared work folder (see ``work_root``).
     """
-    return read_books(spark, path, materialize=spark.sparkContext.getCheckpointDir() is not None)
+    return read_books(spark, path, materialize=True)
 
 
 # Journal and ledger -------------------------------------------------------
@@ -198,7 +200,13 @@ def imbalanced_vouchers(spark: SparkSession, path: str) -> DataFrame:
 # Interchange-file lines ---------------------------------------------------
 
 def header_scan(spark: SparkSession, path: str) -> DataFrame:
-    return _books(spark, path).headers.select("book_id", "line_no", "line")
+    """Header lines as stored; books of the fiscal periods without any are logged as a warning."""
+    books = _books(spark, path)
+    missing = [r.book_id for r in X.books_without_header(books).orderBy("book_id").limit(51).collect()]
+    if missing:
+        log.warning("books without header lines: %s%s", ", ".join(missing[:50]),
+                    " and more" if len(missing) > 50 else "")
+    return books.headers.select("book_id", "line_no", "line")
 
 
 def sie_accounts(spark: SparkSession, path: str) -> DataFrame:

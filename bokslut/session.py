@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings the jobs are designed around: adaptive execution re-plans joins and
@@ -38,7 +40,9 @@ def work_root(spark: SparkSession) -> str:
 
     Falls back to the directory set with ``SparkContext.setCheckpointDir``.
     Jobs that need to write intermediate or default output put it below this
-    folder, never in a machine-local temporary directory.
+    folder. Only a local-mode session (driver and executors on one machine)
+    without either gets a fresh folder of its own, set as its checkpoint
+    folder; on a cluster the setting is required.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
@@ -47,6 +51,9 @@ def work_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="bokslut-work-"))
+        return sc.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "no shared work folder: set spark.checkpoint.dir (or call "
         "SparkContext.setCheckpointDir) to a folder every executor can reach")
