@@ -30,7 +30,7 @@ def file_stream(spark: SparkSession, folder: str, table: str, schema) -> DataFra
 
 def _maintained(spark: SparkSession, path: str, job: str):
     static = read_books(spark, path)
-    state = f"{work_root(spark)}/bokslut-stream/{os.path.basename(os.path.normpath(path))}/{job}"
+    state = f"{work_root(spark)}/bokslut-stream/v2/{os.path.basename(os.path.normpath(path))}/{job}"
     ls = run(spark, file_stream(spark, path, "txns", TXNS), file_stream(spark, path, "splits", SPLITS),
              static, state)
     return maintained_books(spark, ls, static)

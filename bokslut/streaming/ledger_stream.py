@@ -5,8 +5,8 @@ invoices, parties and fiscal periods are static. A transaction's ledger rows
 depend only on its own transaction row, its splits and the static tables, so
 each micro-batch:
 
-1. stores the arrived rows under ``<state>/txns/batch_id=<n>`` and
-   ``<state>/splits/batch_id=<n>`` (overwritten if the batch is replayed);
+1. stores the arrived rows under ``<state>/txns/batch_id=<n>/book_id=<b>``
+   and ``<state>/splits/...`` (overwritten if the batch is replayed);
 2. recomputes the ledger rows of every transaction the batch touched, from
    all rows stored up to this batch, into ``<state>/ledger/batch_id=<n>``,
    and records the touched keys in ``<state>/touched/batch_id=<n>``.
@@ -60,16 +60,20 @@ class LedgerState:
         try:
             t = batch.where(F.col("kind") == "txn").select("t.*")
             s = batch.where(F.col("kind") == "split").select("s.*")
-            t.write.mode("overwrite").parquet(f"{self.path('txns')}/batch_id={batch_id}")
-            s.write.mode("overwrite").parquet(f"{self.path('splits')}/batch_id={batch_id}")
+            # Stored by batch and book: a batch reads back only the books it
+            # touched (dynamic partition pruning on book_id).
+            t.write.mode("overwrite").partitionBy("book_id").parquet(f"{self.path('txns')}/batch_id={batch_id}")
+            s.write.mode("overwrite").partitionBy("book_id").parquet(f"{self.path('splits')}/batch_id={batch_id}")
             touched = (t.select("book_id", F.col("guid").alias("tx_guid"))
                        .unionByName(s.select("book_id", "tx_guid")).distinct())
             touched.write.mode("overwrite").parquet(f"{self.path('touched')}/batch_id={batch_id}")
             touched = spark.read.parquet(f"{self.path('touched')}/batch_id={batch_id}")
             keys_t = touched.select("book_id", F.col("tx_guid").alias("guid"))
-            txns = _stored(spark, self.path("txns"), TXNS, batch_id).join(keys_t, ["book_id", "guid"], "left_semi")
-            splits = _stored(spark, self.path("splits"), SPLITS, batch_id).join(
-                touched, ["book_id", "tx_guid"], "left_semi")
+            books_touched = touched.select("book_id").distinct()
+            txns = (_stored(spark, self.path("txns"), TXNS, batch_id)
+                    .join(books_touched, "book_id", "left_semi").join(keys_t, ["book_id", "guid"], "left_semi"))
+            splits = (_stored(spark, self.path("splits"), SPLITS, batch_id)
+                      .join(books_touched, "book_id", "left_semi").join(touched, ["book_id", "tx_guid"], "left_semi"))
             raw = dict(static_raw, txns=txns, splits=splits)
             rows = ledger_full(books_from_raw(raw, config))
             rows.write.mode("overwrite").parquet(f"{self.path('ledger')}/batch_id={batch_id}")
