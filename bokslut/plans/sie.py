@@ -33,30 +33,55 @@ def _lines(df: DataFrame, line: Column) -> DataFrame:
     return df.select("book_id", "position", line.alias("line"))
 
 
-def sie_accounts(books: Books) -> DataFrame:
-    """'#KONTO <code> "<name>"' per used code, by ascending code."""
-    coa = number_small_groups(chart_of_accounts(books), ["book_id"], ["code"], "position")
-    return _lines(coa, F.concat(F.lit("#KONTO "), F.col("code").cast("string"), F.lit(" "),
-                                sie_quote(F.col("name"))))
+# Sections whose size per book is bounded by the chart of accounts (or the
+# header): numbered together by one window per (book, section).
+HEADER, ACCOUNTS, OPENING, CLOSING, RESULTS = 0, 1, 2, 3, 4
+
 
+def small_sections(books: Books) -> DataFrame:
+    """(book_id, section, position, line) of the header, #KONTO, #IB, #UB and #RES lines.
 
-def _balance_lines(books: Books, kind: str) -> DataFrame:
-    rows = dense_balances(books).where(F.col("kind") == kind)
-    rows = number_small_groups(rows, ["book_id"], [F.col("year_code").desc(), "code"], "position")
-    return _lines(rows, F.concat_ws(" ", F.lit("#" + kind), F.col("year_code").cast("string"),
-                                    F.col("code").cast("string"), money(F.col("value"))))
+    Each section orders by (k1, k2): header by line number; accounts by code;
+    balances and results year 0 first, then year -1, each by code.
+    """
+    def build() -> DataFrame:
+        header = books.headers.select("book_id", F.lit(HEADER).alias("section"), F.col("line_no").cast("long").alias("k1"),
+                                      F.lit(0).cast("long").alias("k2"), "line")
+        coa = chart_of_accounts(books).select(
+            "book_id", F.lit(ACCOUNTS).alias("section"), F.col("code").alias("k1"), F.lit(0).cast("long").alias("k2"),
+            F.concat(F.lit("#KONTO "), F.col("code").cast("string"), F.lit(" "), sie_quote(F.col("name"))).alias("line"))
+        dense = dense_balances(books)
+        section = (F.when(F.col("kind") == "IB", F.lit(OPENING)).when(F.col("kind") == "UB", F.lit(CLOSING))
+                   .otherwise(F.lit(RESULTS)))
+        bal = dense.select("book_id", section.alias("section"), (-F.col("year_code")).cast("long").alias("k1"),
+                           F.col("code").alias("k2"),
+                           F.concat_ws(" ", F.concat(F.lit("#"), F.col("kind")), F.col("year_code").cast("string"),
+                                       F.col("code").cast("string"), money(F.col("value"))).alias("line"))
+        rows = header.unionByName(coa).unionByName(bal)
+        return number_small_groups(rows, ["book_id", "section"], ["k1", "k2"], "position").select(
+            "book_id", "section", "position", "line")
+    return books.memo("small_sections", build)
+
+
+def _section(books: Books, section: int) -> DataFrame:
+    return small_sections(books).where(F.col("section") == section).select("book_id", "position", "line")
+
+
+def sie_accounts(books: Books) -> DataFrame:
+    """'#KONTO <code> "<name>"' per used code, by ascending code."""
+    return _section(books, ACCOUNTS)
 
 
 def sie_opening(books: Books) -> DataFrame:
-    return _balance_lines(books, "IB")
+    return _section(books, OPENING)
 
 
 def sie_closing(books: Books) -> DataFrame:
-    return _balance_lines(books, "UB")
+    return _section(books, CLOSING)
 
 
 def sie_results(books: Books) -> DataFrame:
-    return _balance_lines(books, "RES")
+    return _section(books, RESULTS)
 
 
 def sie_dimensions(books: Books) -> DataFrame:
@@ -129,11 +154,6 @@ def books_without_header(books: Books) -> DataFrame:
     return books.fiscal_years.select("book_id").distinct().join(header_books(books), "book_id", "left_anti")
 
 
-def sie_header(books: Books) -> DataFrame:
-    return number_small_groups(books.headers, ["book_id"], ["line_no"], "position").select(
-        "book_id", "position", "line")
-
-
 def sie_document(books: Books) -> DataFrame:
     """(book_id, line_no, line): the whole interchange document of every book with a header.
 
@@ -143,13 +163,10 @@ def sie_document(books: Books) -> DataFrame:
     sections (plus their blank lines) and its position in its own section.
     """
     def build() -> DataFrame:
-        fixed = [sie_header(books), sie_accounts(books), sie_opening(books), sie_closing(books),
-                 sie_results(books), sie_dimensions(books), sie_objects(books)]
-        n_fixed = len(fixed)
-        lines = None
-        for i, s in enumerate(fixed + [sie_vouchers(books)]):
-            part = s.select("book_id", F.lit(i).alias("section"), "position", "line")
-            lines = part if lines is None else lines.unionByName(part)
+        n_fixed = 7
+        lines = small_sections(books)
+        for i, s in [(5, sie_dimensions(books)), (6, sie_objects(books)), (7, sie_vouchers(books))]:
+            lines = lines.unionByName(s.select("book_id", F.lit(i).alias("section"), "position", "line"))
         lines = lines.join(header_books(books), "book_id", "left_semi")
         sizes = lines.where(F.col("section") < n_fixed).groupBy("book_id", "section").agg(
             F.count(F.lit(1)).alias("n"))
