@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bokslut.llm.decontamination import find_passages
 from bokslut.llm.sentencepiece_codec import encode_and_decode
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -26,3 +27,17 @@ def sentencepiece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     return encode_and_decode(table(spark, sf_dir, "documents"), tokenizer()).select(
         "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words and benchmark items that each document shares in windows of ten words."""
+    found = find_passages(table(spark, sf_dir, "documents").select("doc_id", "text"),
+                          table(spark, sf_dir, "benchmark"), width=10, slack=2)
+    exact = F.filter("matches", lambda m: m["exact"])
+    items = F.array_sort(F.array_distinct(F.filter(F.transform(exact, lambda m: m["item_id"]), F.isnotnull)))
+    hit = F.array_distinct(F.flatten(F.transform(exact, lambda m: F.sequence(m["start"], m["end"] - 1))))
+    return (found.select(F.col("doc_id").cast("long"), "n_words", F.size(hit).cast("long").alias("n_hit"),
+                         items.alias("items"), F.size("matches").alias("n_passages"))
+            .select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                    F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                    (F.col("n_hit") > 0).alias("contaminated"), "n_passages"))
