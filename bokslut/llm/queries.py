@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from bokslut.llm.decontamination import find_passages
 from bokslut.llm.sentencepiece_codec import encode_and_decode
+from bokslut.llm.simhash import near_duplicate_groups
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -41,3 +42,9 @@ def benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
             .select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                     F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                     (F.col("n_hit") > 0).alias("contaminated"), "n_passages"))
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's fingerprint and the smallest document within reach of four bits."""
+    return near_duplicate_groups(table(spark, sf_dir, "documents"), shingle=4, distance=4).select(
+        "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
