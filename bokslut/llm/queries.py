@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bokslut.llm.decontamination import find_passages
+from bokslut.llm.passages import without_repeats
 from bokslut.llm.sentencepiece_codec import encode_and_decode
 from bokslut.llm.simhash import near_duplicate_groups
 
@@ -48,3 +49,9 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's fingerprint and the smallest document within reach of four bits."""
     return near_duplicate_groups(table(spark, sf_dir, "documents"), shingle=4, distance=4).select(
         "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of each document without windows of 35 words that occur twice."""
+    return without_repeats(table(spark, sf_dir, "documents"), size=35).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
