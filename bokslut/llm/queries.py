@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bokslut.llm.decontamination import find_passages
 from bokslut.llm.passages import without_repeats
 from bokslut.llm.sentencepiece_codec import encode_and_decode
 from bokslut.llm.simhash import near_duplicate_groups
+from bokslut.llm.toxicity import toxicity
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -55,3 +56,15 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of each document without windows of 35 words that occur twice."""
     return without_repeats(table(spark, sf_dir, "documents"), size=35).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def id_remainder(of: int) -> Column:
+    """A fixed way to part documents: the CRC-32 of the id as text, modulo ``of``."""
+    return F.crc32(F.col("doc_id").cast("string")) % of
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity of each document, learned from two thirds of the ids."""
+    scored = toxicity(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"), learn_from=id_remainder(3) != 1)
+    return scored.select("doc_id", F.coalesce(id_remainder(3) == 1, F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= 0.7).cast("int").alias("predicted"))
