@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bokslut.llm.texts import small_batches
 
@@ -177,5 +178,5 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, width: int = 10, slack:
 
     blocks = [sc.broadcast(test_set(b, width)) for b in blocks_of(benchmark, item_col, item_text_col, block_words)]
     for block in blocks or [None]:
-        out = out.mapInArrow(searched(block), out.schema)
+        out = out.mapInArrow(searched(block), T.StructType([T.StructField(f.name, f.dataType) for f in out.schema]))
     return out

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from bokslut.llm.decontamination import find_passages
 from bokslut.llm.passages import without_repeats
+from bokslut.llm.privacy import PATTERNS, TERM, personal_data
 from bokslut.llm.sentencepiece_codec import encode_and_decode
 from bokslut.llm.simhash import near_duplicate_groups
 from bokslut.llm.toxicity import toxicity
@@ -65,6 +66,23 @@ def id_remainder(of: int) -> Column:
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity of each document, learned from two thirds of the ids."""
-    scored = toxicity(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"), learn_from=id_remainder(3) != 1)
-    return scored.select("doc_id", F.coalesce(id_remainder(3) == 1, F.lit(False)).alias("held_out"), "score",
+    scored = toxicity(table(spark, sf_dir, "documents").select("doc_id", "text"), table(spark, sf_dir, "labels"), learn_from=id_remainder(3) != 1)
+    return scored.select(F.col("doc_id").cast("long"), F.coalesce(id_remainder(3) == 1, F.lit(False)).alias("held_out"), "score",
                          (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Counts and places of personal data in each document, and of terms that reveal it."""
+    found = personal_data(table(spark, sf_dir, "documents").select("doc_id", "text")).select(
+        F.col("doc_id").cast("long"), "spans")
+
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id", *map(number, PATTERNS),
+        F.sha2(written(F.filter("spans", lambda s: s["kind"] != TERM)), 256).alias("base_sha256"),
+        written(F.col("spans")).alias("spans"))

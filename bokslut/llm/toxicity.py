@@ -25,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bokslut.llm.texts import id_and_text, small_batches
 
@@ -224,23 +225,26 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, most: int, id_col: str,
 
 def toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None, sample: int = 4000,
              id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1, the chance of the label) of every row of ``docs``.
+    """All columns of ``docs`` and ``score`` (0 to 1, the chance of the label).
 
     ``labels`` gives ids and labels; rows of ``docs`` that meet ``learn_from`` (a
     condition on their columns) are learned from, at most ``sample`` of each
     label. Null and empty texts have a low score, and so has everything if one of
-    the labels does not occur. Repeated rows score alike.
+    the labels does not occur. Repeated rows score alike, and a column of ``docs``
+    named ``score`` is replaced.
     """
     learned = docs if learn_from is None else docs.where(learn_from)
     model = docs.sparkSession.sparkContext.broadcast(
         train(labelled_sample(learned, labels, sample, id_col, text_col, label_col)))
+    out = docs.withColumn("score", F.lit(0.0))
+    text_at, score_at = out.columns.index(text_col), out.columns.index("score")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[str] = set()
         margins: dict[str, float] = {}
         bad: set[str] = set()
-        for batch in small_batches(batches):
-            texts = [words_of(t) for t in batch.column(1).to_pylist()]
+        for batch in small_batches(batches, text_col):
+            texts = [words_of(t) for t in batch.column(text_at).to_pylist()]
             if len(seen) > 500_000:
                 seen, margins, bad = set(), {}, set()
             new = list(set().union(*texts) - seen)
@@ -248,7 +252,6 @@ def toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column | None = Non
             margins.update((w, m) for w, m in zip(new, model.value.margins(new).tolist()) if m > FLOOR)
             bad.update(margins)
             worst = np.array([sorted([FLOOR, FLOOR, *map(margins.__getitem__, words & bad)])[-2:] for words in texts])
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.value.score(worst))],
-                                             names=["doc_id", "score"])
+            yield batch.set_column(score_at, "score", pa.array(model.value.score(worst)))
 
-    return id_and_text(docs, id_col, text_col).mapInArrow(run, "doc_id long, score double")
+    return out.mapInArrow(run, T.StructType([T.StructField(f.name, f.dataType) for f in out.schema]))

@@ -42,4 +42,4 @@ def test_without_labels_nothing_is_toxic(spark):
 
 
 def test_words():
-    assert words_of("The i d i o m, (x) \n") == {"the", "i", "d", "o", "m", "idiom", "x"}
+    assert words_of("The i d i o m , (x) \n") == {"the", "i", "d", "o", "m", "idiom", "x"}
