@@ -20,6 +20,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from sys import intern
 
 import numpy as np
 import pyarrow as pa
@@ -180,9 +181,9 @@ def worst_two(words: set[str], margins: dict[str, float]) -> list[float]:
     return sorted([FLOOR, FLOOR, *(margins[w] for w in words.intersection(margins))])[-2:]
 
 
-def train(rows: list[tuple[str | None, int]], landmarks: int = 300, rounds: int = 3) -> Model:
+def train(rows: list[tuple[str | None, int]], landmarks: int = 200, rounds: int = 3) -> Model:
     """Fit on four fifths of labelled texts and calibrate on all of them."""
-    texts = [(words_of(text), label) for text, label in rows]
+    texts = [(set(map(intern, words_of(text))), label) for text, label in rows]  # texts share their words' memory
     toxic = [w for k, (w, label) in enumerate(texts) if label and w and k % 5]
     clean_texts = [w for k, (w, label) in enumerate(texts) if not label and k % 5]
     clean = Counter(w for words in clean_texts for w in words)
@@ -212,30 +213,29 @@ def train(rows: list[tuple[str | None, int]], landmarks: int = 300, rounds: int
     return Model(alphabet, weights, bias, w)
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, most: int, id_col: str, text_col: str,
-                    label_col: str) -> list[tuple[str | None, int]]:
-    """Texts with their label, at most ``most`` of either, taken by a hash of the id."""
-    known = labels.where(F.col(label_col).isNotNull()).groupBy(F.col(id_col).cast("long").alias("doc_id")).agg(
-        F.max(label_col).alias("label"))
-    rows = id_and_text(docs, id_col, text_col).join(known, "doc_id").where(F.length("text") > 0)
-    rows = rows.select(F.xxhash64("doc_id").alias("place"), "doc_id", "label", "text")
-    return [(r.text, r.label) for value in ("label = 1", "label = 0")
-            for r in rows.where(value).orderBy("place", "doc_id", "text").limit(most).collect()]
+def labelled_sample(docs: DataFrame, labels: DataFrame, learn_from: Column | None, most: int, id_col: str,
+                    text_col: str, label_col: str) -> list[tuple[str, int]]:
+    """Texts with their label, for at most ``most`` ids of either label, taken by a hash of the id."""
+    known = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
+    known = (known if learn_from is None else known.where(learn_from)).groupBy(id_col).agg(F.max(label_col).alias("label"))
+    ids = [r for value in ("label = 1", "label = 0") for r in known.where(value).select(
+        F.col(id_col).cast("long"), "label").orderBy(F.xxhash64(id_col), id_col).limit(most).collect()]
+    chosen = F.broadcast(docs.sparkSession.createDataFrame(ids, "doc_id long, label long"))  # 2 * most rows at most
+    rows = id_and_text(docs, id_col, text_col).where(F.length("text") > 0).join(chosen, "doc_id")
+    return sorted((r.text, r.label) for r in rows.select("text", "label").toLocalIterator())
 
 
-def toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None, sample: int = 4000,
+def toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None, sample: int = 2500,
              id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> DataFrame:
     """All columns of ``docs`` and ``score`` (0 to 1, the chance of the label).
 
-    ``labels`` gives ids and labels; rows of ``docs`` that meet ``learn_from`` (a
-    condition on their columns) are learned from, at most ``sample`` of each
-    label. Null and empty texts have a low score, and so has everything if one of
+    ``labels`` gives ids and labels; those that meet ``learn_from`` (a condition on
+    the id) are learned from, at most ``sample`` ids of each label. Null and empty texts have a low score, and so has everything if one of
     the labels does not occur. Repeated rows score alike, and a column of ``docs``
     named ``score`` is replaced.
     """
-    learned = docs if learn_from is None else docs.where(learn_from)
     model = docs.sparkSession.sparkContext.broadcast(
-        train(labelled_sample(learned, labels, sample, id_col, text_col, label_col)))
+        train(labelled_sample(docs, labels, learn_from, sample, id_col, text_col, label_col)))
     out = docs.withColumn("score", F.lit(0.0))
     text_at, score_at = out.columns.index(text_col), out.columns.index("score")
 

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from bokslut.llm.toxicity import toxicity, words_of
 
@@ -29,7 +30,7 @@ def test_held_out_and_disguised_insults(spark, texts):
     docs = spark.createDataFrame([(i, t, "x") for i, t, _ in texts + [(i, t, y) for i, t, y in odd]],
                                  "doc_id long, text string, score string")
     labels = spark.createDataFrame([(i, y) for i, _, y in texts] + [(1, None), (None, 1)], "doc_id long, toxic int")
-    got = {r.doc_id: r.score for r in toxicity(docs, labels, learn_from=docs.doc_id % 3 != 1).collect()}
+    got = {r.doc_id: r.score for r in toxicity(docs, labels, learn_from=F.col("doc_id") % 3 != 1).collect()}
     held_out = [(got[i] >= 0.7) == bool(y) for i, _, y in texts if i % 3 == 1]
     assert sum(held_out) / len(held_out) > 0.97
     assert {i: got[i] >= 0.7 for i, _, _ in odd} == {i: bool(y) for i, _, y in odd}
