@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bokslut.llm.decontamination import find_passages
+from bokslut.llm.language_model import score_texts
+from bokslut.llm.nearest import nearest
+from bokslut.llm.page_text import main_text
 from bokslut.llm.passages import without_repeats
 from bokslut.llm.privacy import PATTERNS, TERM, personal_data
 from bokslut.llm.sentencepiece_codec import encode_and_decode
@@ -86,3 +89,20 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", *map(number, PATTERNS),
         F.sha2(written(F.filter("spans", lambda s: s["kind"] != TERM)), 256).alias("base_sha256"),
         written(F.col("spans")).alias("spans"))
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article on each page, without the page around it."""
+    return main_text(table(spark, sf_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five best inner products for every fiftieth vector, against all vectors."""
+    return nearest(table(spark, sf_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log probabilities of each document, learned from four fifths of the ids."""
+    scored = score_texts(table(spark, sf_dir, "documents"), tokenizer(), learn_from=id_remainder(5) != 1)
+    return scored.select("doc_id", F.coalesce(id_remainder(5) == 1, F.lit(False)).alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score")
