@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import argparse
 import sys
+from datetime import datetime
 
 from bokslut.session import build_session
 
@@ -23,7 +24,7 @@ def main(argv: list[str] | None = None) -> int:
     sub = parser.add_subparsers(dest="command", required=True)
     run = sub.add_parser("run", help="yearly run over a set of books")
     run.add_argument("--tables", required=True, help="folder with <table>.parquet raw tables")
-    run.add_argument("--out", required=True, help="output folder")
+    run.add_argument("--out", required=True, help="output folder; each run gets a new folder in it")
     run.add_argument("--books", default=None, help="comma-separated book ids (default: all)")
     ing = sub.add_parser("ingest", help="ingest raw tables into per-book tables")
     ing.add_argument("--tables", required=True)
@@ -37,7 +38,9 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "run":
         from bokslut.plans.exports import annual_report_run
         books = args.books.split(",") if args.books else None
-        annual_report_run(spark, args.tables, args.out, books).orderBy("book_id", "file", "year_label").show(
+        out = f"{args.out.rstrip('/')}/{datetime.now():%Y%m%d-%H%M%S}"
+        print(f"writing to {out}")
+        annual_report_run(spark, args.tables, out, books).orderBy("book_id", "file", "year_label").show(
             1000, truncate=False)
     elif args.command == "ingest":
         from bokslut.sources.ingest import ingest_books

@@ -6,11 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An account code is a decimal number: optional sign, digits, optional fraction.
-CODE_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+CODE_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # The two layouts a posting timestamp is stored in, with a real time of day.
 _TIME = r"([01][0-9]|2[0-3])[0-5][0-9][0-5][0-9]"
-ISO_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
-COMPACT_PATTERN = r"^[0-9]{8}" + _TIME + "$"
+ISO_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
+COMPACT_PATTERN = r"^[0-9]{8}" + _TIME + r"\z"
 
 
 def code_number(code: Column) -> Column:

@@ -152,47 +152,40 @@ def vendor_purchases(books: Books) -> DataFrame:
     return _party_amounts(books, "vendor_id")
 
 
-def settlement_groups(books: Books, max_rounds: int = 100) -> DataFrame:
+def settlement_groups(books: Books) -> DataFrame:
     """Connected groups of transactions linked through shared invoice lots.
 
-    Min-label propagation over the transaction-lot graph: every lot takes the
-    smallest label of its transactions, every transaction the smallest label
-    of its lots, until nothing changes. Each round is a pair of aggregations
-    (a hot lot is combined map-side, never gathered in one place) and is
-    written to the work folder when one is configured, so lineage stays short.
-    The label that survives is the smallest transaction guid of the group.
+    Every transaction points to the smallest guid it knows of: each round it
+    takes the smallest one its lots' transactions point to, and then follows
+    that one's own pointer. Pointers so reach twice as far each round, and long
+    chains need few of them. Rounds go on until nothing changes; each is written
+    to the shared work folder, which keeps its plan short. A hot lot is combined
+    before the shuffle, never gathered. The smallest guid names the group.
     """
     spark = books.txns.sparkSession
-    edges = (books.splits.where(F.col("lot_guid").isNotNull())
-             .select("book_id", F.col("tx_guid").alias("txn_guid"), "lot_guid")
-             .join(books.txns.select("book_id", F.col("guid").alias("txn_guid")), ["book_id", "txn_guid"],
-                   "left_semi")
-             .distinct())
-    try:
-        root = f"{work_root(spark)}/bokslut-tables/settlement-{uuid.uuid4().hex}"
-    except RuntimeError:
-        root = None
-
-    def keep(df: DataFrame, step: int) -> DataFrame:
-        if root is None:
-            return df
-        df.write.parquet(f"{root}/{step}")
-        return spark.read.parquet(f"{root}/{step}")
-
-    edges = keep(edges, 0)
-    labels = keep(edges.select("book_id", "txn_guid").distinct()
-                  .withColumn("label", F.col("txn_guid")), 1)
-    for step in range(max_rounds):
-        lot_label = edges.join(labels, ["book_id", "txn_guid"]).groupBy("book_id", "lot_guid").agg(
-            F.min("label").alias("lot_label"))
-        new = (edges.join(lot_label, ["book_id", "lot_guid"]).groupBy("book_id", "txn_guid")
-               .agg(F.min("lot_label").alias("label")))
-        new = keep(new, step + 2)
-        changed = new.join(labels.withColumnRenamed("label", "old"), ["book_id", "txn_guid"]).where(
-            F.col("label") != F.col("old")).limit(1).count()
+    root = f"{work_root(spark)}/bokslut-tables/settlement-{uuid.uuid4().hex}"
+
+    def kept(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{root}/{name}")
+        return spark.read.parquet(f"{root}/{name}")
+
+    edges = kept(books.splits.where(F.col("lot_guid").isNotNull())
+                 .select("book_id", F.col("tx_guid").alias("txn_guid"), "lot_guid")
+                 .join(books.txns.select("book_id", F.col("guid").alias("txn_guid")), ["book_id", "txn_guid"],
+                       "left_semi").distinct(), "edges")
+    labels = kept(edges.select("book_id", "txn_guid", F.col("txn_guid").alias("label")).distinct(), "0")
+    step, changed = 0, True
+    while changed:
+        step += 1
+        lots = edges.join(labels, ["book_id", "txn_guid"]).groupBy("book_id", "lot_guid").agg(F.min("label").alias("least"))
+        near = edges.join(lots, ["book_id", "lot_guid"]).groupBy("book_id", "txn_guid").agg(F.min("least").alias("least"))
+        # What a transaction points to learns of the smaller guid too, so that both ends of a chain move.
+        told = labels.join(near, ["book_id", "txn_guid"]).select("book_id", F.col("label").alias("txn_guid"), "least")
+        hooked = kept(near.unionByName(told).groupBy("book_id", "txn_guid").agg(F.min("least").alias("label")), f"{step}-near")
+        ahead = hooked.select("book_id", F.col("txn_guid").alias("label"), F.col("label").alias("next"))
+        new = kept(hooked.join(ahead, ["book_id", "label"]).select("book_id", "txn_guid", F.col("next").alias("label")), f"{step}")
+        changed = not new.join(labels, ["book_id", "txn_guid", "label"], "left_anti").isEmpty()
         labels = new
-        if changed == 0:
-            break
     sizes = labels.groupBy("book_id", "label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, ["book_id", "label"]).select(
         "book_id", "txn_guid", F.col("label").alias("group_guid"), "group_size")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bokslut.operators.ledger import current_year_full
-from bokslut.operators.numbering import number_rows
+from bokslut.operators.numbering import number_by_steps, number_small_groups
 from bokslut.operators.statements import AMOUNT
 from bokslut.sources.tables import Books
 
@@ -31,29 +31,31 @@ def vouchers(books: Books) -> DataFrame:
                            F.sum("value").cast(AMOUNT).alias("balance")))
 
 
+def _numbered_vouchers(books: Books) -> DataFrame:
+    """Vouchers with ver_no and ``lines_before``, the number of lines of the book's earlier vouchers."""
+    return books.memo("numbered_vouchers", lambda: number_by_steps(
+        vouchers(books), ["book_id"], "post_date", ["description", "tx_guid"], "ver_no", "n_lines", "lines_before"))
+
+
 def voucher_numbers(books: Books) -> DataFrame:
     """Vouchers with ver_no 1..N per book, independent of partitioning."""
-    return books.memo("voucher_numbers", lambda: number_rows(
-        vouchers(books), ["book_id"], ["post_date", "description", "tx_guid"], "ver_no"))
+    return _numbered_vouchers(books).drop("lines_before")
 
 
 def numbered_voucher_lines(books: Books) -> DataFrame:
     """Voucher lines with ``book_line``, their 1..n index across the whole book.
 
-    Lines are numbered once per book in (ver_no, code, split guid, invoice
-    guid with NULL first) order; a line's position inside its voucher is its
-    book index minus the voucher's first index, plus one.
+    Lines are numbered within their voucher in (code, split guid, invoice guid
+    with NULL first) order; the lines of earlier vouchers come before them.
     """
     def build() -> DataFrame:
-        nums = voucher_numbers(books).select("book_id", "tx_guid", "ver_no")
-        rows = voucher_rows(books).join(nums, ["book_id", "tx_guid"])
-        numbered = number_rows(rows, ["book_id"], ["ver_no", "code", "split_guid",
-                                                   F.col("invoice_guid").asc_nulls_first()], "book_line")
-        first = numbered.groupBy("book_id", "ver_no").agg(F.min("book_line").alias("_first"))
-        return numbered.join(first, ["book_id", "ver_no"]).select(
-            "book_id", "ver_no", (F.col("book_line") - F.col("_first") + 1).alias("line_no"),
-            "tx_guid", "split_guid", "invoice_guid", "code", "value", "memo", "customer_id",
-            "vendor_id", "invoice_id", "post_date", "book_line")
+        nums = _numbered_vouchers(books).select("book_id", "tx_guid", "ver_no", "lines_before")
+        lines = number_small_groups(voucher_rows(books), ["book_id", "tx_guid"], [
+            "code", "split_guid", F.col("invoice_guid").asc_nulls_first()], "line_no")
+        return lines.join(nums, ["book_id", "tx_guid"]).select(
+            "book_id", "ver_no", "line_no", "tx_guid", "split_guid", "invoice_guid", "code", "value", "memo",
+            "customer_id", "vendor_id", "invoice_id", "post_date",
+            (F.col("lines_before") + F.col("line_no")).alias("book_line"))
     return books.memo("voucher_lines", build)
 
 

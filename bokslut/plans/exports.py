@@ -7,14 +7,16 @@ Stage 3 (VAT): two monthly VAT CSV reports per book. Stage 4 (interchange):
 the SIE4 document per book in UTF-8 and, where every line encodes, in code
 page 437. The yearly run does all four.
 
-Every writer replaces only the outputs of the books in the run, and a rerun
-after a stop writes the same files again. Output folders are arguments; the
-``*_job`` functions of (spark, path) put them below the shared work folder.
+Every writer touches only the outputs of the books in the run. Nothing that an
+earlier run wrote is removed, so a run that shall stand on its own needs a folder
+of its own: the command line and the ``*_job`` functions of (spark, path), which
+write below the shared work folder, take a new one each time.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +29,7 @@ from bokslut.operators.vat import vat_debit_credit, vat_totals
 from bokslut.operators.vouchers import imbalanced_vouchers
 from bokslut.plans.sie import books_without_header, cp437_encodable, sie_document
 from bokslut.session import work_root
-from bokslut.sinks.files import (number_file_rows, read_csv, text_file_stats, write_csv,
+from bokslut.sinks.files import (STATS_SCHEMA, number_file_rows, read_csv, text_file_stats, write_csv,
                                  write_encoded_text, write_text)
 from bokslut.sources.tables import Books, read_books
 
@@ -45,13 +47,11 @@ def run_books(books: Books) -> DataFrame:
     return books.fiscal_years.select("book_id").distinct()
 
 
-def require_headers(books: Books, shown: int = 50) -> None:
+def require_headers(books: Books) -> None:
     """Fail, naming the books, when a book of the run has no header lines."""
-    missing = books_without_header(books)
-    names = [r.book_id for r in missing.orderBy("book_id").limit(shown + 1).collect()]
+    names = [r.book_id for r in books_without_header(books).orderBy("book_id").toLocalIterator()]
     if names:
-        more = " and more" if len(names) > shown else ""
-        raise MissingHeaders("books without header lines: " + ", ".join(names[:shown]) + more)
+        raise MissingHeaders("books without header lines: " + ", ".join(names))
 
 
 def _of_run(df: DataFrame, books: Books) -> DataFrame:
@@ -157,7 +157,7 @@ def write_sie_cp437(books: Books, out: str) -> DataFrame:
 
 def cp437_parts(spark: SparkSession, out: str) -> DataFrame:
     """(book_id, year_label, part, n_lines, n_bytes) of the written code page 437 files."""
-    return spark.read.parquet(f"{out}/sie_cp437/_parts")
+    return spark.read.schema(STATS_SCHEMA).parquet(f"{out}/sie_cp437/_parts")
 
 
 # Stages -------------------------------------------------------------------
@@ -170,7 +170,7 @@ def ledger_export(books: Books, out: str) -> DataFrame:
      .partitionBy("book_id").parquet(table))
     (rejected_rows(books).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("book_id").parquet(f"{out}/rejects"))
-    kept = _of_run(spark.read.parquet(table), books)
+    kept = _of_run(spark.read.schema(ledger_full(books).schema).parquet(table), books)
     books.use("ledger", kept)
     write_ledger_csv(books, out)
     return kept.select("book_id", "split_guid", "invoice_guid", "tx_guid", "post_date", "description", "memo",
@@ -251,8 +251,8 @@ def annual_report_run(spark: SparkSession, path: str, out: str, book_ids: list[s
 # Jobs of (spark, path) ----------------------------------------------------
 
 def default_output(spark: SparkSession, path: str, job: str) -> str:
-    """Output folder of a job below the shared work folder, fixed per input and job."""
-    return f"{work_root(spark)}/bokslut-out/{os.path.basename(os.path.normpath(path))}/{job}"
+    """A new output folder below the shared work folder for one run of a job."""
+    return f"{work_root(spark)}/bokslut-out/{os.path.basename(os.path.normpath(path))}/{job}-{uuid.uuid4().hex}"
 
 
 def _job_books(spark: SparkSession, path: str) -> Books:

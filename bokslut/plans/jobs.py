@@ -202,10 +202,9 @@ def imbalanced_vouchers(spark: SparkSession, path: str) -> DataFrame:
 def header_scan(spark: SparkSession, path: str) -> DataFrame:
     """Header lines as stored; books of the fiscal periods without any are logged as a warning."""
     books = _books(spark, path)
-    missing = [r.book_id for r in X.books_without_header(books).orderBy("book_id").limit(51).collect()]
+    missing = [r.book_id for r in X.books_without_header(books).orderBy("book_id").toLocalIterator()]
     if missing:
-        log.warning("books without header lines: %s%s", ", ".join(missing[:50]),
-                    " and more" if len(missing) > 50 else "")
+        log.warning("books without header lines: %s", ", ".join(missing))
     return books.headers.select("book_id", "line_no", "line")
 
 

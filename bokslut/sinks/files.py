@@ -1,12 +1,10 @@
 """Write report files per book and read them back as tables.
 
 Files sit in ``<root>/book_id=<book>/[year_label=<year>/]``, so a reader's
-partition discovery gives book and year back. Rows are range-partitioned on
-(partition columns, order columns) and sorted within partitions before the
-write: a small book lands in one file, a very large book spreads over
-several part files whose names follow the row order, and no task has to
-hold a whole large book. Overwrites are dynamic: only the books (and years)
-of the run are replaced.
+partition discovery gives book and year back. A book's rows go to one task,
+which sorts them (spilling to disk where they do not fit) and streams them into
+the book's one file. Overwrites are dynamic: only the books (and years) of the
+run are replaced.
 """
 
 from __future__ import annotations
@@ -34,7 +32,7 @@ PARTITION_TYPES = {"book_id": StringType(), "year_label": IntegerType()}
 
 def _ordered(df: DataFrame, partition_by: list[str], order_by: list[str | Column]) -> DataFrame:
     keys = [F.col(c) for c in partition_by] + [F.col(c) if isinstance(c, str) else c for c in order_by]
-    return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    return df.repartition(*partition_by).sortWithinPartitions(*keys)
 
 
 def write_csv(df: DataFrame, root: str, columns: list[str], partition_by: list[str],
@@ -80,12 +78,10 @@ def number_file_rows(df: DataFrame, by: list[str], name: str = "row_no") -> Data
 def text_file_stats(spark: SparkSession, root: str, partition_by: list[str]) -> DataFrame:
     """Lines (split on line feeds only) and bytes per partition of written text files."""
     parts = StructType([StructField(p, PARTITION_TYPES[p], True) for p in partition_by])
-    lines = (spark.read.schema(StructType([StructField("value", StringType())] + parts.fields))
+    return (spark.read.schema(StructType([StructField("value", StringType())] + parts.fields))
              .option("lineSep", "\n").text(root)
-             .groupBy(*partition_by).agg(F.count(F.lit(1)).alias("n_lines")))
-    sizes = (spark.read.format("binaryFile").load(root).select(*partition_by, "length")
-             .groupBy(*partition_by).agg(F.sum("length").alias("n_bytes")))
-    return lines.join(sizes, partition_by)
+             .groupBy(*partition_by).agg(F.count(F.lit(1)).alias("n_lines"),
+                                         F.sum(F.octet_length("value") + 1).cast("long").alias("n_bytes")))
 
 
 STATS_SCHEMA = StructType([
@@ -94,18 +90,17 @@ STATS_SCHEMA = StructType([
 ])
 
 
-def write_encoded_text(df: DataFrame, root: str, encoding: str, lines_per_part: int = 2_000_000) -> DataFrame:
-    """Write ``line`` text in another character set, one file part per book and line range.
+def write_encoded_text(df: DataFrame, root: str, encoding: str) -> DataFrame:
+    """Write ``line`` text in another character set, one file per book.
 
     Spark's text writer writes UTF-8 only, so each task encodes its lines with
     Python's codec and writes them through the Arrow file-system layer (local,
-    HDFS, S3, GCS, ...). A book's lines go to ``part-<k>.se`` where k is
-    ``(line_no - 1) // lines_per_part``: parts have a bounded size, depend only
-    on the document and are rewritten under the same names by a rerun. Every
-    line must be encodable (check first). Returns one row per written part;
+    HDFS, S3, GCS, ...) as they come, so a book of any size needs little memory.
+    A rerun writes the same names again. Every line must be encodable (check
+    first). Returns one row per written file (``part`` is always 0);
     the files are written when the result is evaluated.
     """
-    parts = df.withColumn("part", F.floor((F.col("line_no") - 1) / lines_per_part).cast("long"))
+    parts = df.withColumn("part", F.lit(0).cast("long"))
     arranged = (parts.repartition("book_id", "part")
                 .sortWithinPartitions("book_id", "year_label", "part", "line_no")
                 .select("book_id", "year_label", "part", "line"))

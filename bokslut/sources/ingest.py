@@ -4,13 +4,17 @@ Each table is read with its declared schema. Rows sharing an identity
 ((book_id, guid); (book_id, year_code) for fiscal years; (book_id, line_no)
 for header lines) are copies of one record when their content is equal and
 a conflict otherwise. Copies are written once; every row of a conflicting
-identity goes to a quarantine table with its table name. Output tables are
-partitioned by book_id and overwritten dynamically, so re-ingesting a book
-replaces only that book's rows, and a rerun writes the same files again.
+identity goes to a quarantine table with its table name, in a folder of the run
+(``_quarantine/<run>``), so a conflict that has been settled is not in the latest.
+Output tables are partitioned by book_id and overwritten dynamically, so
+re-ingesting a book replaces only that book's rows.
 """
 
 from __future__ import annotations
 
+import uuid
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +29,7 @@ def _write(df: DataFrame, path: str) -> None:
      .partitionBy("book_id").parquet(path))
 
 
-def ingest_table(spark: SparkSession, source: str, out: str, name: str) -> DataFrame:
+def ingest_table(spark: SparkSession, source: str, out: str, name: str, run: str) -> DataFrame:
     """Ingest one table; returns (table_name, book_id, rows_read, rows_written, repeats, quarantined)."""
     schema, key = TABLES[name]
     raw = read_table(spark, source, name)
@@ -36,13 +40,13 @@ def ingest_table(spark: SparkSession, source: str, out: str, name: str) -> DataF
     quarantine = flagged.where(conflict).drop("_versions").withColumn("table_name", F.lit(name))
     clean = flagged.where(~conflict).drop("_versions").distinct()
     _write(clean.select(*[f.name for f in schema.fields]), f"{out}/{name}.parquet")
-    _write(quarantine, f"{out}/_quarantine/{name}")
+    _write(quarantine, f"{out}/_quarantine/{run}/{name}")
 
     books_in = raw.groupBy("book_id").agg(F.count(F.lit(1)).alias("rows_read"))
     written = (spark.read.schema(schema).parquet(f"{out}/{name}.parquet")
                .join(books_in.select("book_id"), "book_id", "left_semi")
                .groupBy("book_id").agg(F.count(F.lit(1)).alias("rows_written")))
-    held = (spark.read.schema(StructType(schema.fields + [StructField("table_name", StringType())])).parquet(f"{out}/_quarantine/{name}")
+    held = (spark.read.schema(StructType(schema.fields + [StructField("table_name", StringType())])).parquet(f"{out}/_quarantine/{run}/{name}")
             .join(books_in.select("book_id"), "book_id", "left_semi")
             .groupBy("book_id").agg(F.count(F.lit(1)).alias("quarantined")))
     stats = (books_in.join(written, "book_id", "left").join(held, "book_id", "left")
@@ -55,8 +59,8 @@ def ingest_table(spark: SparkSession, source: str, out: str, name: str) -> DataF
 
 def ingest_books(spark: SparkSession, source: str, out: str) -> DataFrame:
     """Ingest all eight raw tables from ``source`` into ``out``; returns the per-book counts."""
-    result = None
+    result, run = None, f"{datetime.now():%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:8]}"
     for name in TABLES:
-        stats = ingest_table(spark, source, out, name)
+        stats = ingest_table(spark, source, out, name, run)
         result = stats if result is None else result.unionByName(stats)
     return result

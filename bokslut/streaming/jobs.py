@@ -9,6 +9,7 @@ all available input has been processed.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +31,8 @@ def file_stream(spark: SparkSession, folder: str, table: str, schema) -> DataFra
 
 def _maintained(spark: SparkSession, path: str, job: str):
     static = read_books(spark, path)
-    state = f"{work_root(spark)}/bokslut-stream/v2/{os.path.basename(os.path.normpath(path))}/{job}"
+    place = hashlib.sha256(path.rstrip("/").encode()).hexdigest()[:16]  # folders of one name stay apart
+    state = f"{work_root(spark)}/bokslut-stream/v2/{os.path.basename(os.path.normpath(path))}-{place}/{job}"
     ls = run(spark, file_stream(spark, path, "txns", TXNS), file_stream(spark, path, "splits", SPLITS),
              static, state)
     return maintained_books(spark, ls, static)

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import os
+from types import SimpleNamespace
+
+import pytest
 
 from pyspark.sql import functions as F
 
+from bokslut.operators.audits import settlement_groups
 from bokslut.operators.numbering import number_rows
 from bokslut.plans import jobs
 from bokslut.sources.ingest import ingest_books
@@ -69,3 +73,38 @@ def test_adding_a_book_leaves_other_books_unchanged(spark, scratch):
     second = sorted(tuple(r) for r in jobs.sie_document(spark, both).where(F.col("book_id") == "g").collect())
     assert first == second
     assert read_books(spark, both).txns.select("book_id").distinct().count() == 2
+
+
+@pytest.mark.parametrize("partitions, merged", [("8", "true"), ("40", "false")])
+def test_lines_and_objects_are_complete_with_all_columns(spark, partitions, merged):
+    """Every column is read, so that no plan can number a copy of the rows that is not the one returned."""
+    settings = {"spark.sql.shuffle.partitions": partitions, "spark.sql.adaptive.coalescePartitions.enabled": merged}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        path = data_dir("sf0.1")
+        lines = jobs.voucher_lines(spark, path).toPandas()
+        assert len(lines) == jobs.current_year(spark, path).join(
+            jobs.vouchers(spark, path).select("book_id", "tx_guid"), ["book_id", "tx_guid"]).count()
+        per_voucher = lines.groupby(["book_id", "ver_no"]).line_no.agg(["min", "max", "count", "nunique"])
+        assert (per_voucher["min"] == 1).all() and (per_voucher["max"] == per_voucher["count"]).all()
+        assert (per_voucher["nunique"] == per_voucher["count"]).all()
+        for rows, number in ((lines.drop_duplicates(["book_id", "tx_guid"]), "ver_no"),
+                             (jobs.dimension_objects(spark, path).toPandas(), "position"),
+                             (jobs.sie_document(spark, path).toPandas(), "line_no")):
+            per_book = rows.groupby("book_id")[number].agg(["min", "max", "count", "nunique"])
+            assert (per_book["min"] == 1).all() and (per_book["max"] == per_book["count"]).all()
+            assert (per_book["nunique"] == per_book["count"]).all()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
+def test_settlement_groups_follow_long_chains(spark):
+    n = 230
+    lots = [("b", f"t{i:04d}", f"l{k:04d}") for i in range(n) for k in (i, i + 1)]
+    splits = spark.createDataFrame(lots, "book_id string, tx_guid string, lot_guid string")
+    txns = spark.createDataFrame([("b", f"t{i:04d}") for i in range(n)], "book_id string, guid string")
+    groups = settlement_groups(SimpleNamespace(splits=splits, txns=txns)).collect()
+    assert {(r.group_guid, r.group_size) for r in groups} == {("t0000", n)} and len(groups) == n
