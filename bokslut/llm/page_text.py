@@ -1,25 +1,28 @@
-"""The main text of web pages, found through the template that pages of a host share.
-
-Tags are the tokens of a page. Tags of a host that occur equally often on each of
-its pages have equal occurrence vectors and form a class; the class of tags that
-stand once on a page is the host's template, and its elements nest into slots.
-The slot that holds most of the text of all the host's pages, as far inside as
-possible, is where its articles are. What page furniture holds (menus, adverts,
-forms, comments and the like, told by element or class name) is no such text.
-
-Vectors are never built: tags are grouped by a sum of hashes of (page, count), so a
-host may have any number of pages.
+"""The article text of web pages, found through the template that pages of a host share.
+
+Elements with the same chain of tags around them play the same role on a host's
+pages, and their chains nest into its template. What stands in such an element,
+outside the template elements within it, is a slot. A text that occurs exactly as
+often as its element on every page belongs to the template itself, like a slogan or
+a list of links; the texts of all other slots are the article, however many
+elements it is spread over. What page furniture holds (menus, adverts, forms,
+comments and the like, told by element or class name) changes from page to page
+like an article does, and is left out by name.
+
+Occurrences are compared by hashes, so a host may have any number of pages.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
+from hashlib import blake2b
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bokslut.llm.texts import small_batches
@@ -28,31 +31,58 @@ MARKUP = re.compile(r"(?is)<!--.*?(?:-->|\Z)|<(script|style|noscript|template|te
                     r"|<[!?][^>]*>|<(/?)([a-z][a-z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>")
 NAMED = re.compile(r"""(?i)\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""")
 EMPTY = {"br", "img", "hr", "meta", "link", "input", "wbr", "source", "col", "area", "base", "embed", "track", "param"}
-# Elements that carry text; others may be part of a template.
+# Elements that carry text; others are part of a template.
 TEXT = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "li", "dl", "dt", "dd", "table", "tbody", "thead", "tfoot", "tr",
         "td", "th", "caption", "blockquote", "pre", "figure", "figcaption", "address"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark",
           "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "img"}
 FURNITURE = {"nav", "header", "footer", "aside", "form", "button", "select", "head", "title", "menu", "dialog"}
+WHOLE = {"html", "body", "main", "article"}  # hold the article, whatever their class names say of the layout
+SPREAD = 64  # parts that a host's pages are dealt into
+FEWEST = 5   # pages of different text that show what a host repeats
 # Parts of class names, ids and roles of page furniture.
 NAMES = re.compile(r"(?i)(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|menu|"
                    r"modal|nav\w*|newsletter|notices?|popup|promo\w*|related|replies|share|sharing|sidebar|social|"
                    r"sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])")
 
 
+class Element(NamedTuple):
+    """An open element: its name, the role and number of the slot its text is in, and whether it is page furniture."""
+
+    name: str
+    role: int
+    slot: int
+    furniture: bool
+    in_article: bool
+
+
+def digest(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+
+
 def tag_of(found: re.Match) -> str:
     """The name of an opening tag, lower-cased, with its class names, id and role."""
     names = " ".join(a or b or c for a, b, c in NAMED.findall(found[4])) if "=" in found[4] else ""
     return f"{found[3].lower()} {names}".strip()
 
 
-def walk(html: str) -> Iterator[tuple[str, tuple[str, ...], bool]]:
-    """Pieces of text with the tags of the elements they are in, and whether a new block starts."""
-    stack: list[tuple[str, str]] = []  # element name, and tag with its names
-    at, new_block = 0, True
+def is_furniture(tag: str, in_article: bool) -> bool:
+    """Whether a tag is one of page furniture; the header of an article holds its title."""
+    name, _, names = tag.partition(" ")
+    if name in WHOLE and not (name == "article" and in_article):
+        return False
+    if in_article:
+        names = re.sub(r"(?i)header", "", names)
+    return name in FURNITURE and not (in_article and name == "header") or bool(names) and bool(NAMES.search(names))
+
+
+def walk(html: str) -> Iterator[tuple[str, Element, bool]]:
+    """Pieces of text with the element they are in, and whether a new block starts."""
+    stack = [Element("", 0, 0, False, False)]
+    at, new_block, slots = 0, True, 0
     for found in MARKUP.finditer(html):
         if found.start() > at:
-            yield html[at:found.start()], tuple(tag for _, tag in stack), new_block
+            yield html[at:found.start()], stack[-1], new_block
             new_block = False
         at = found.end()
         name = (found[3] or "").lower()
@@ -60,73 +90,80 @@ def walk(html: str) -> Iterator[tuple[str, tuple[str, ...], bool]]:
             continue
         new_block |= name not in INLINE and name != "br"
         if name == "br":
-            yield " ", tuple(tag for _, tag in stack), False
+            yield " ", stack[-1], False
         elif found[2]:
-            if any(name == open_name for open_name, _ in stack):
-                while stack.pop()[0] != name:
+            if any(name == e.name for e in stack):
+                while stack.pop().name != name:
                     pass
         elif name not in EMPTY and not found[4].endswith("/"):
-            if name in ("p", "li") and stack and stack[-1][0] == name:
+            if name in ("p", "li") and stack[-1].name == name:
                 stack.pop()
-            stack.append((name, tag_of(found)))
+            around, tag = stack[-1], tag_of(found)
+            role, slot = around.role, around.slot
+            if name not in TEXT | INLINE:
+                slots += 1
+                role, slot = digest(f"{role} {tag}"), slots
+            stack.append(Element(name, role, slot, around.furniture or is_furniture(tag, around.in_article),
+                                 around.in_article or name == "article"))
     if at < len(html):
-        yield html[at:], tuple(tag for _, tag in stack), new_block
+        yield html[at:], stack[-1], new_block
 
 
-def is_furniture(tag: str) -> bool:
-    name, _, names = tag.partition(" ")
-    return name in FURNITURE or bool(names) and bool(NAMES.search(names))
-
-
-def text_of(html: str, main: str | None) -> str:
-    """Blocks of text inside the main element, one line each; without one on the page, of the whole page."""
-    for within in (main, None):
-        blocks: list[list[str]] = []
-        for text, tags, new_block in walk(html):
-            if new_block or not blocks:
-                blocks.append([])
-            if (within is None or within in tags) and not any(map(is_furniture, tags)):
-                blocks[-1].append(text)
-        if within is None or any(within in tags for _, tags, _ in walk(html)):
-            lines = (" ".join(unescape("".join(b)).split()) for b in blocks)
-            return "\n".join(line for line in lines if line)
-    return ""
-
-
-def tags_of_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per page and tag that may belong to a template: how often it stands there, its depth and its text."""
+def text_of(html: str, template: list[int] | None) -> str:
+    """Blocks of text, one line each, outside page furniture and slots whose text belongs to the template."""
+    blocks: list[list[str]] = []
+    repeated = set(template or ())
+    for text, element, new_block in walk(html):
+        if new_block or not blocks:
+            blocks.append([])
+        if not element.furniture and element.role not in repeated:
+            blocks[-1].append(text)
+    lines = (" ".join(unescape("".join(b)).split()) for b in blocks)
+    return "\n".join(line for line in lines if line)
+
+
+def slots_of_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per page and role: the least and greatest hash of the texts in its slots, and their length.
+
+    Role 0 is the page itself and always there. Pages are told apart by their
+    text, so that copies of one article do not make it a template.
+    """
     for batch in small_batches(batches, "html"):
-        out: dict[str, list] = {k: [] for k in ("host", "page", "tag", "n", "depth", "chars")}
-        for host, page, html in zip(*(c.to_pylist() for c in batch.columns)):
-            chars, depth = Counter(), {}
-            for text, tags, _ in walk(html):
-                size = 0 if any(map(is_furniture, tags)) else len(text.strip())
-                for k, tag in enumerate(tags):
-                    if tag.partition(" ")[0] not in TEXT | INLINE:
-                        chars[tag] += size
-                        depth.setdefault(tag, k)
-            opened = Counter(tag_of(m) for m in MARKUP.finditer(html) if m[3] and not m[2])
-            for tag, size in chars.items():
-                for k, v in zip(out, (host, page, tag, opened[tag], depth[tag], size)):
+        out: dict[str, list] = {k: [] for k in ("host", "page", "role", "least", "most", "chars")}
+        for host, html in zip(*(c.to_pylist() for c in batch.columns)):
+            slots = defaultdict(list)
+            for text, element, _ in walk(html):
+                if not element.furniture and (text := text.strip()):
+                    slots[element.role, element.slot].append(text)
+            roles: dict[int, list[tuple[int, int]]] = {0: []}
+            for (role, _), texts in slots.items():
+                text = "\n".join(texts)
+                roles.setdefault(role, []).append((digest(text), len(text)))
+            page = digest(str(roles))
+            for role, texts in roles.items():
+                hashes = [h for h, _ in texts]
+                for k, v in zip(out, (host, page, role, min(hashes, default=None), max(hashes, default=None),
+                                      sum(n for _, n in texts))):
                     out[k].append(v)
-        yield pa.RecordBatch.from_pydict(out, schema=pa.schema([
-            ("host", pa.string()), ("page", pa.int64()), ("tag", pa.string()), ("n", pa.int64()), ("depth", pa.int64()),
-            ("chars", pa.int64())]))
-
-
-def main_elements(pages: DataFrame) -> DataFrame:
-    """``host`` and ``main``: the innermost template element with most of the host's text."""
-    tags = (pages.select("host", F.xxhash64("page_id", "url", "html").alias("page"), "html")
-            .mapInArrow(tags_of_pages, "host string, page long, tag string, n long, depth long, chars long"))
-    vectors = tags.groupBy("host", "tag").agg(
-        F.bit_xor(F.xxhash64("page", "n")).alias("vector"), F.count("*").alias("pages"), F.max("n").alias("most"),
-        F.max("depth").alias("depth"), F.sum("chars").alias("chars"))
-    host = Window.partitionBy("host")
-    classes = vectors.withColumn("alike", F.count("*").over(Window.partitionBy("host", "vector")))
-    slots = (classes.withColumn("all_pages", F.max("pages").over(host)).withColumn("all_chars", F.max("chars").over(host))
-             .where("most = 1 AND pages >= 0.5 * all_pages AND chars >= 0.6 * all_chars"))
-    inner = F.struct("depth", "alike", "tag")
-    return slots.groupBy("host").agg(F.max(inner)["tag"].alias("main"))
+        yield pa.RecordBatch.from_pydict(out, schema=pa.schema([("host", pa.string()), *((k, pa.int64()) for k in list(out)[1:])]))
+
+
+def templates(pages: DataFrame) -> DataFrame:
+    """``host`` and ``template``: the roles whose slots hold the same text on every page that has them.
+
+    They stand on half of the host's pages or more. Where they would hold half of
+    its text, the host has nothing but near copies of a page, and no template is told.
+    """
+    slots = (pages.select("host", "html")
+             .mapInArrow(slots_of_pages, "host string, page long, role long, least long, most long, chars long").distinct())
+    roles = slots.groupBy("host", "role").agg(F.count("*").alias("pages"), F.min("least").alias("least"),
+                                              F.max("most").alias("most"), F.sum("chars").alias("chars"))
+    same = F.when(F.expr(f"least = most AND pages >= {FEWEST}"), F.struct("role", "pages", "chars"))
+    hosts = roles.groupBy("host").agg(F.max("pages").alias("all_pages"), F.sum("chars").alias("all_chars"),
+                                      F.collect_list(same).alias("same"))
+    return (hosts.withColumn("same", F.expr("filter(same, s -> 2 * s.pages >= all_pages)"))
+            .where("size(same) > 0 AND 2 * aggregate(same, 0L, (n, s) -> n + s.chars) < all_chars")
+            .select("host", F.col("same.role").alias("template")))
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -141,9 +178,12 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "html"):
-            texts = [text_of(h, m) for h, m in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
+            texts = [text_of(h, t) for h, t in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())],
                                              names=["page_id", "url", "text"])
 
-    return (typed.join(main_elements(typed), "host", "left").select(F.col("page_id").cast("long"), "url", "html", "main")
+    # Each host's template is repeated, so that the pages of a large host spread over many tasks.
+    dealt = typed.withColumn("part", F.monotonically_increasing_id() % SPREAD)
+    told = templates(typed).withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SPREAD - 1).cast("long"))))
+    return (dealt.join(told, ["host", "part"], "left").select(F.col("page_id").cast("long"), "url", "html", "template")
             .mapInArrow(run, "page_id long, url string, text string"))

@@ -19,3 +19,21 @@ def test_articles(spark):
     assert got == sorted([(1, "One & two\nSome bold text. More\nLast <p>"), (2, "Short"), (2, "Short"), (3, ""), (4, ""),
                           (None, "just text"), (5, "A\nB")], key=str)
     assert main_text(pages.limit(0)).count() == 0
+
+
+def test_articles_in_several_parts(spark):
+    """Made-up pages: title, lead and text stand in elements of their own, beside a slogan that never changes."""
+    def parts(i):
+        return f"Title {i}", f"Lead {i} of some length", f"The text of page {i}, by far the longest part. " * 3
+
+    def html(i):
+        title, lead, text = parts(i)
+        return (f'<body class="has-sidebar"><div class="top"><ul><li>All<li>News</ul></div><article><header class="entry-header"><h1>{title}'
+                f'</h1></header><div class="lead">{lead}</div><div class="text"><p>{text}</p></div></article><div class="x">We care</div>')
+
+    copies = '<div class="a"><p>{}</p></div><div class="b"><p>One article, many times, and nothing else here.</p></div>'
+    rows = [(i, "http://a.example/", html(i)) for i in range(8)] + [(100 + i, "http://b.example/", copies.format(i)) for i in range(8)]
+    got = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    for i in range(8):
+        assert got[i] == "\n".join(p.strip() for p in parts(i))
+        assert got[100 + i] == f"{i}\nOne article, many times, and nothing else here."
