@@ -1,7 +1,7 @@
 """Stream jobs of (spark, path): the raw files under ``path`` arrive as the streams.
 
-``txns.parquet`` and ``splits.parquet`` are read with a file-stream source (in
-file order); the other tables are static. State and checkpoint live below the
+``txns.parquet`` and ``splits.parquet``, each a file or a folder of part files, are
+read with a file-stream source (in file order); the other tables are static. State and checkpoint live below the
 shared work folder, fixed per input and job, so a rerun resumes instead of
 starting over. Each job returns its report over the maintained ledger once
 all available input has been processed.
@@ -25,8 +25,13 @@ from bokslut.streaming.ledger_stream import maintained_books, run
 
 
 def file_stream(spark: SparkSession, folder: str, table: str, schema) -> DataFrame:
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{table}.parquet")
-            .option("maxFilesPerTrigger", 1).parquet(folder))
+    """The files of one table. A stream reads folders only, so a table of one file is picked by its name."""
+    name = f"{table}.parquet"
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}")
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return reader.parquet(path.toString())
+    return reader.option("pathGlobFilter", name).parquet(folder)
 
 
 def _maintained(spark: SparkSession, path: str, job: str):

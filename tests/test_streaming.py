@@ -10,6 +10,7 @@ from bokslut.operators.ledger import ledger_full
 from bokslut.operators.statements import closing_balances
 from bokslut.schemas import SPLITS, TXNS
 from bokslut.sources.tables import read_books
+from bokslut.streaming.jobs import ledger_stream
 from bokslut.streaming.ledger_stream import maintained_books, run
 from tests.compare import spark_rows
 from tests.golden import golden_rows, write_tables
@@ -78,3 +79,14 @@ def test_rerun_without_new_input_changes_nothing(spark, scratch):
     assert again.current_ledger(spark).count() == n1 == 16
     assert spark.read.parquet(os.path.join(state, "touched")).select("batch_id").distinct().count() == 1
     assert again.current_ledger(spark).where(F.col("value").isNull()).count() == 0
+
+
+def test_tables_of_several_part_files(spark, scratch):
+    rows = golden_rows()
+    path = write_tables(spark, rows | {"txns": [], "splits": []}, os.path.join(scratch, "parts"))
+    spark.createDataFrame(rows["txns"], TXNS).repartition(3).write.mode("overwrite").parquet(f"{path}/txns.parquet")
+    (spark.createDataFrame(rows["splits"], SPLITS).repartition(2).write.mode("overwrite").partitionBy("book_id")
+     .parquet(f"{path}/splits.parquet"))
+    want = spark_rows(ledger_full(read_books(spark, path)).select(*LEDGER_KEY))
+    got = spark_rows(ledger_stream(spark, path).select(*LEDGER_KEY))
+    assert sorted(got, key=str) == sorted(want, key=str) and len(got) == 16
