@@ -40,8 +40,8 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold ten consecutive words of a benchmark item."""
-    found = find_passages(docs, table(spark, sf_dir, "benchmark"), width=10)
+    """Drop documents that hold ten consecutive words of a benchmark item, each at most two words off its place."""
+    found = find_passages(docs, table(spark, sf_dir, "benchmark"), width=10, slack=2)
     return found.where(F.size("matches") == 0).select(docs.columns)
 
 

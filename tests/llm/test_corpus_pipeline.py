@@ -18,3 +18,11 @@ def test_decisions_take_effect(spark, scratch):
     spark.createDataFrame([(1, " ".join(words))], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
     got = {r.doc_id: r.decoded for r in corpus_pipeline.run(spark, scratch).collect()}
     assert got == plain | {202: "write to [EMAIL] now", 203: ""}
+
+
+def test_benchmark_item_with_a_word_put_in(spark, scratch):
+    words = "one two three four five six seven eight nine ten eleven twelve".split()
+    spark.createDataFrame([(1, " ".join(words))], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    rows = [(1, " ".join(words[:6] + ["more"] + words[6:])), (2, " ".join(reversed(words)))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.without_benchmark(spark, docs, scratch).collect()] == [2]
