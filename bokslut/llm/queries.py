@@ -7,12 +7,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bokslut.llm.clusters import clusters
 from bokslut.llm.decontamination import find_passages
 from bokslut.llm.language_model import score_texts
 from bokslut.llm.nearest import nearest
 from bokslut.llm.page_text import main_text
 from bokslut.llm.passages import without_repeats
 from bokslut.llm.privacy import PATTERNS, TERM, personal_data
+from bokslut.llm.quality import quality
 from bokslut.llm.sentencepiece_codec import encode_and_decode
 from bokslut.llm.simhash import near_duplicate_groups
 from bokslut.llm.toxicity import toxicity
@@ -106,3 +108,18 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     scored = score_texts(table(spark, sf_dir, "documents"), tokenizer(), learn_from=id_remainder(5) != 1)
     return scored.select("doc_id", F.coalesce(id_remainder(5) == 1, F.lit(False)).alias("held_out"), "n_tokens", "n_known",
                          "train_tokens", "base_score", "score")
+
+
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which documents pass the quality rules, with the counts they were judged by."""
+    return quality(table(spark, sf_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "outside")
+
+
+def vector_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each vector's cluster and squared distance, with the sums and centroid of the cluster."""
+    assigned, places = clusters(table(spark, sf_dir, "embeddings"), k=8, rounds=10, size=64, scale=1024, seed=3)
+    total = places.agg(F.sum("inertia")).first()[0]
+    digest = F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256)
+    return assigned.join(places.select("cluster", F.col("inertia").alias("cluster_inertia"), digest.alias("centroid_sha256")), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", F.lit(total).cast("long").alias("inertia"), "centroid_sha256")
