@@ -16,10 +16,10 @@ Accounts are classified by code only, never by account type.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bokslut.operators.ledger import ledger_full
+from bokslut.operators.ledger import current_periods, ledger_full
 from bokslut.sources.tables import Books
 
 AMOUNT = "decimal(38,8)"
@@ -169,6 +169,24 @@ def account_monthly_movements(books: Books) -> DataFrame:
         F.sum("value").cast(AMOUNT).alias("value"), F.sum("n_rows").cast("long").alias("n_rows"))
 
 
+def account_daily_balances(books: Books) -> DataFrame:
+    """Movement and running balance of every used balance account on every day of the current year.
+
+    Earlier postings are added up on the day before the year starts. Each
+    account has a row of nothing for every day, so days without postings are there too.
+    """
+    moves = daily_movements(books).where(_is_balance(books)).join(current_periods(books), "book_id")
+    eve = F.date_sub("year0_start", 1)
+    calendar = moves.select("book_id", "code", "year0_start", "year0_end").distinct().select(
+        "book_id", "code", F.explode(F.sequence("year0_start", "year0_end")).alias("day"), F.lit(0).cast(AMOUNT).alias("value"))
+    days = moves.select("book_id", "code", F.greatest("post_date", eve).alias("day"), F.col("value").cast(AMOUNT).alias("value"))
+    per_day = days.unionByName(calendar).repartition("book_id", "code").groupBy("book_id", "code", "day").agg(
+        F.sum("value").cast(AMOUNT).alias("movement"))
+    so_far = Window.partitionBy("book_id", "code").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return (per_day.withColumn("balance", F.sum("movement").over(so_far).cast(AMOUNT)).join(current_periods(books), "book_id")
+            .where(F.col("day") >= F.col("year0_start")).select("book_id", "code", "day", "movement", "balance"))
+
+
 def net_result_percentiles(books: Books, accuracy: int = 10000) -> DataFrame:
     """Approximate 10th, 50th and 90th percentiles of net results across books, per year.
 

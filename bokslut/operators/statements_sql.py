@@ -88,3 +88,15 @@ SELECT fy.book_id, fy.year_code, fy.start_date, fy.end_date, CAST(year(fy.end_da
        coalesce(chk.valid, false) AS valid
 FROM fy JOIN chk ON chk.book_id = fy.book_id
 """
+
+ACCOUNT_DAILY_BALANCES_SQL = """
+, days AS (
+  SELECT u.book_id, u.code, CAST(unnest(generate_series(fy.start_date, fy.end_date, INTERVAL 1 DAY)) AS DATE) AS day
+  FROM (SELECT DISTINCT book_id, code FROM ledger WHERE code < 3000) u JOIN fy ON fy.book_id = u.book_id AND fy.year_code = 0)
+, daily AS (SELECT book_id, code, post_date AS day, SUM(value) AS value FROM ledger GROUP BY ALL)
+, running AS (SELECT *, SUM(value) OVER (PARTITION BY book_id, code ORDER BY day) AS balance FROM daily)
+SELECT d.book_id, d.code, d.day, CAST(coalesce(m.value, 0) AS DECIMAL(38,8)) AS movement,
+       CAST(coalesce(r.balance, 0) AS DECIMAL(38,8)) AS balance
+FROM days d LEFT JOIN daily m USING (book_id, code, day)
+ASOF LEFT JOIN running r ON r.book_id = d.book_id AND r.code = d.code AND r.day <= d.day
+"""

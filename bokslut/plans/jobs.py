@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from bokslut.operators import audits as A
 from bokslut.operators import journal as J
 from bokslut.operators import ledger as L
+from bokslut.operators import number_series as N
 from bokslut.operators import objects as O
 from bokslut.operators import statements as S
 from bokslut.operators import vat as V
 from bokslut.operators import vouchers as W
 from bokslut.plans import sie as X
+from bokslut.plans import sie_check as C
 from bokslut.sources.tables import read_books
 
 log = logging.getLogger(__name__)
@@ -296,3 +298,15 @@ def settlement_groups(spark: SparkSession, path: str) -> DataFrame:
 
 def book_audit_summary(spark: SparkSession, path: str) -> DataFrame:
     return A.book_audit_summary(_stored_books(spark, path))
+
+
+def account_daily_balances(spark: SparkSession, path: str) -> DataFrame:
+    return S.account_daily_balances(_stored_books(spark, path))
+
+
+def voucher_number_gaps(spark: SparkSession, path: str) -> DataFrame:
+    return N.voucher_number_gaps(_books(spark, path))
+
+
+def interchange_check(spark: SparkSession, path: str) -> DataFrame:
+    return C.interchange_check(_stored_books(spark, path))

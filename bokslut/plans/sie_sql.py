@@ -91,3 +91,28 @@ SIE_DOCUMENT_SQL = SIE_CTE + """
 SELECT d.book_id, row_number() OVER (PARTITION BY d.book_id ORDER BY section, sub, position) AS line_no, line
 FROM doc_parts d JOIN hb ON hb.book_id = d.book_id
 """
+
+# Amounts are read back from the printed balance lines.
+INTERCHANGE_CHECK_SQL = SIE_CTE + r"""
+, printed AS (
+  SELECT book_id, split_part(line, ' ', 1) AS kind, CAST(split_part(line, ' ', 2) AS INT) AS year_code,
+         split_part(line, ' ', 3) AS code, CAST(split_part(line, ' ', 4) AS DECIMAL(38,2)) AS amount
+  FROM (SELECT * FROM s_ib UNION ALL SELECT * FROM s_ub UNION ALL SELECT * FROM s_res))
+, posted AS (SELECT book_id, ver_no, CAST(code AS VARCHAR) AS code, CAST(round_even(value, 2) AS DECIMAL(38,2)) AS amount FROM vl)
+, per_code AS (SELECT book_id, code, SUM(amount) AS amount FROM posted GROUP BY ALL)
+, broken AS (
+  SELECT book_id, 'voucher' AS rule, CAST(ver_no AS VARCHAR) AS subject, 0 AS expected, SUM(amount) AS found
+  FROM posted GROUP BY ALL
+  UNION ALL
+  SELECT u.book_id, 'closing', u.code, i.amount + coalesce(p.amount, 0), u.amount
+  FROM printed u JOIN printed i ON i.book_id = u.book_id AND i.code = u.code AND i.kind = '#IB' AND i.year_code = 0
+  LEFT JOIN per_code p ON p.book_id = u.book_id AND p.code = u.code WHERE u.kind = '#UB' AND u.year_code = 0
+  UNION ALL
+  SELECT r.book_id, 'result', r.code, coalesce(p.amount, 0), r.amount
+  FROM printed r LEFT JOIN per_code p ON p.book_id = r.book_id AND p.code = r.code WHERE r.kind = '#RES' AND r.year_code = 0
+  UNION ALL
+  SELECT i.book_id, 'opening', i.code, u.amount, i.amount
+  FROM printed i JOIN printed u ON i.book_id = u.book_id AND i.code = u.code AND u.kind = '#UB' AND u.year_code = -1
+  WHERE i.kind = '#IB' AND i.year_code = 0)
+SELECT b.* FROM broken b JOIN hb ON hb.book_id = b.book_id WHERE expected <> found
+"""

@@ -8,6 +8,7 @@ import pytest
 
 from bokslut.operators import audits_sql as AQ
 from bokslut.operators import journal_sql as JQ
+from bokslut.operators import number_series_sql as NQ
 from bokslut.operators import objects_sql as OQ
 from bokslut.operators import statements_sql as SQ
 from bokslut.operators import vat_sql as VQ
@@ -76,6 +77,9 @@ CASES = {
     "sie_transactions": (jobs.sie_transactions, XQ.SIE_TRANSACTIONS_SQL),
     "sie_vouchers": (jobs.sie_vouchers, XQ.SIE_VOUCHERS_SQL),
     "sie_document": (jobs.sie_document, XQ.SIE_DOCUMENT_SQL),
+    "interchange_check": (jobs.interchange_check, XQ.INTERCHANGE_CHECK_SQL),
+    "account_daily_balances": (jobs.account_daily_balances, SQ.ACCOUNT_DAILY_BALANCES_SQL),
+    "voucher_number_gaps": (jobs.voucher_number_gaps, NQ.VOUCHER_NUMBER_GAPS_SQL),
 }
 
 SCALES = ["sf0.01", "odd"]
