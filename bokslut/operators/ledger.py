@@ -91,20 +91,23 @@ def current_periods(books: Books) -> DataFrame:
         "book_id", F.col("start_date").alias("year0_start"), F.col("end_date").alias("year0_end"))
 
 
-def ledger_full(books: Books) -> DataFrame:
+def build_ledger(books: Books) -> DataFrame:
     """The ledger with helper columns ``post_time``, ``year0_start``, ``year0_end``, ``lot_guid``."""
-    def build() -> DataFrame:
-        ok = checked_journal(books).where(F.col("reason").isNull())
-        rows = ok.join(current_periods(books), "book_id").where(F.col("post_day") <= F.col("year0_end"))
-        return rows.select(
-            "book_id", "split_guid", "invoice_guid", F.col("txn_guid").alias("tx_guid"),
-            F.col("post_day").alias("post_date"), "enter_date",
-            *[strip_line_feeds(F.col(c)).alias(c) for c in ["description", "memo", "name", "account_type"]],
-            F.col("code_num").alias("code"),
-            *[strip_line_feeds(F.col(c)).alias(c) for c in
-              ["invoice_id", "customer_id", "customer_name", "vendor_id", "vendor_name"]],
-            "value", "post_time", "year0_start", "year0_end", "lot_guid")
-    return books.stored("ledger", build)
+    ok = checked_journal(books).where(F.col("reason").isNull())
+    rows = ok.join(current_periods(books), "book_id").where(F.col("post_day") <= F.col("year0_end"))
+    return rows.select(
+        "book_id", "split_guid", "invoice_guid", F.col("txn_guid").alias("tx_guid"),
+        F.col("post_day").alias("post_date"), "enter_date",
+        *[strip_line_feeds(F.col(c)).alias(c) for c in ["description", "memo", "name", "account_type"]],
+        F.col("code_num").alias("code"),
+        *[strip_line_feeds(F.col(c)).alias(c) for c in
+          ["invoice_id", "customer_id", "customer_name", "vendor_id", "vendor_name"]],
+        "value", "post_time", "year0_start", "year0_end", "lot_guid")
+
+
+def ledger_full(books: Books) -> DataFrame:
+    """The ledger (see ``build_ledger``), built once for all reports on the same books."""
+    return books.stored("ledger", lambda: build_ledger(books))
 
 
 def ledger(books: Books) -> DataFrame:

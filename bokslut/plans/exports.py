@@ -7,31 +7,33 @@ Stage 3 (VAT): two monthly VAT CSV reports per book. Stage 4 (interchange):
 the SIE4 document per book in UTF-8 and, where every line encodes, in code
 page 437. The yearly run does all four.
 
-Every writer touches only the outputs of the books in the run. Nothing that an
-earlier run wrote is removed, so a run that shall stand on its own needs a folder
-of its own: the command line and the ``*_job`` functions of (spark, path), which
-write below the shared work folder, take a new one each time.
+Each run replaces the outputs of its own books, all at once when it is done
+(see ``bokslut.sinks.releases``); those of other books stay as they are.
 """
 
 from __future__ import annotations
 
+import logging
 import os
-import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bokslut.functions.formatting import iso_day, money, yyyymmdd
-from bokslut.operators.ledger import ledger_full, rejected_rows
-from bokslut.operators.statements import (AMOUNT, balance_summary, closing_balances, net_result,
+from bokslut.operators.ledger import build_ledger, checked_journal, ledger_full, rejected_rows
+from bokslut.operators.statements import (AMOUNT, balance_summary, calendar_periods, closing_balances, net_result,
                                           periods, profit_loss)
 from bokslut.operators.vat import vat_debit_credit, vat_totals
 from bokslut.operators.vouchers import imbalanced_vouchers
-from bokslut.plans.sie import books_without_header, cp437_encodable, sie_document
+from bokslut.plans.sie import books_without_header, cp437_encodable, header_books, sie_document
 from bokslut.session import work_root
-from bokslut.sinks.files import (STATS_SCHEMA, number_file_rows, read_csv, text_file_stats, write_csv,
-                                 write_encoded_text, write_text)
-from bokslut.sources.tables import Books, read_books
+from bokslut.sinks.files import READ_CSV_OPTIONS, csv_line, number_file_rows
+from bokslut.sinks.releases import Release
+from bokslut.sources.headers import read_header_files
+from bokslut.sources.tables import Books, books_from_raw, read_books, read_table
+
+log = logging.getLogger(__name__)
 
 LEDGER_CSV_COLUMNS = ["post_date", "enter_date", "description", "tx_guid", "memo", "name", "account_type",
                       "code", "invoice_id", "customer_id", "customer_name", "vendor_id", "vendor_name",
@@ -54,158 +56,208 @@ def require_headers(books: Books) -> None:
         raise MissingHeaders("books without header lines: " + ", ".join(names))
 
 
-def _of_run(df: DataFrame, books: Books) -> DataFrame:
-    return df.join(run_books(books), "book_id", "left_semi")
+def period_files(books: Books) -> DataFrame:
+    """(book_id, year_label, year_code) of every period: what statements are written for."""
+    return periods(books).select("book_id", F.year("end_date").alias("year_label"), "year_code")
+
 
+def year_files(books: Books) -> DataFrame:
+    """The same for current years only: what all other files are written for."""
+    return period_files(books).where("year_code = 0")
 
-def _year0_label(books: Books) -> DataFrame:
-    return books.fiscal_years.where(F.col("year_code") == 0).select(
-        "book_id", F.year("end_date").alias("year_label"))
+
+def _alone(books: Books, out: str, write: Callable[[Release, Books], DataFrame]) -> DataFrame:
+    """One stage as a run of its own."""
+    release = Release(run_books(books), out)
+    rows = write(release, books)
+    release.publish()
+    return rows
 
 
 # Single files -------------------------------------------------------------
 
+def ledger_csv(release: Release, books: Books) -> DataFrame:
+    rows = ledger_full(books).select(
+        "book_id", yyyymmdd(F.col("post_date")).alias("post_date"), "enter_date", "description", "tx_guid", "memo", "name",
+        "account_type", F.col("code").cast("string").alias("code"), "invoice_id", "customer_id", "customer_name", "vendor_id",
+        "vendor_name", F.col("value").cast("string").alias("value"), "post_time", "split_guid", "invoice_guid")
+    lines = rows.withColumn("line", csv_line(LEDGER_CSV_COLUMNS)).join(year_files(books), "book_id")
+    release.files("ledger", lines, year_files(books), ["post_time", "split_guid", "invoice_guid"], ".csv", ",".join(LEDGER_CSV_COLUMNS))
+    back = release.read_csv("ledger", LEDGER_CSV_COLUMNS, READ_CSV_OPTIONS)
+    return number_file_rows(back, ["book_id"]).select("book_id", "row_no", *LEDGER_CSV_COLUMNS)
+
+
+def _statement_csv(release: Release, books: Books, name: str, rows: DataFrame) -> DataFrame:
+    """'code,value' per book and period. Both periods of a book can end in one calendar year, so files are told apart by both."""
+    text = rows.select("book_id", "year_code", F.col("code").alias("order"), F.col("code").cast("string").alias("code"),
+                       money(F.col("value")).alias("value"))
+    lines = text.withColumn("line", csv_line(["code", "value"])).join(period_files(books), ["book_id", "year_code"])
+    release.files(name, lines, period_files(books), ["order"], f"-{name}.csv", "code,value")
+    return release.read_csv(name, ["code", "value"], READ_CSV_OPTIONS).select("book_id", "year_label", "year_code", "code", "value")
+
+
+def balance_csv(release: Release, books: Books) -> DataFrame:
+    return _statement_csv(release, books, "balans", closing_balances(books))
+
+
+def result_csv(release: Release, books: Books) -> DataFrame:
+    return _statement_csv(release, books, "resultat", profit_loss(books))
+
+
+def _vat_csv(release: Release, books: Books, name: str, rows: DataFrame, amounts: dict[str, str]) -> DataFrame:
+    columns = ["code", "month", *amounts]
+    text = rows.select("book_id", F.col("code").alias("_code"), F.col("month").alias("_month"), F.col("code").cast("string").alias("code"),
+                       iso_day(F.col("month")).alias("month"), *[money(F.col(c)).alias(a) for a, c in amounts.items()])
+    lines = text.withColumn("line", csv_line(columns)).join(year_files(books), "book_id")
+    release.files(name, lines, year_files(books), ["_code", "_month"], f"-{name.replace('_', '-')}.csv", ",".join(columns))
+    return release.read_csv(name, columns, READ_CSV_OPTIONS).select("book_id", *columns)
+
+
+def vat_csv(release: Release, books: Books) -> DataFrame:
+    return _vat_csv(release, books, "moms", vat_debit_credit(books), {"Debit": "debit", "Kredit": "credit"})
+
+
+def vat_total_csv(release: Release, books: Books) -> DataFrame:
+    return _vat_csv(release, books, "moms_total", vat_totals(books), {"value": "value"})
+
+
+def document(release: Release, books: Books) -> DataFrame:
+    """The interchange documents, built once per run and stored, since files and checks read them several times."""
+    def build() -> DataFrame:
+        return release.table("sie_lines", sie_document(books))
+    return books.memo(f"sie_lines-{release.run}", build)
+
+
+def _document_files(release: Release, books: Books, name: str, suffix: str, left_out: DataFrame, encoding: str) -> DataFrame:
+    files = year_files(books).join(header_books(books), "book_id", "left_semi").join(left_out, "book_id", "left_anti")
+    return release.files(name, document(release, books).join(files, "book_id"), files, ["line_no"], suffix, encoding=encoding)
+
+
+def sie_file(release: Release, books: Books) -> DataFrame:
+    """One UTF-8 interchange file per book with header lines; the other books are listed in a table."""
+    missing = release.table("without_header", books_without_header(books))
+    n = missing.count()
+    if n:
+        log.warning("%d books without header lines get no interchange file; they are in the table without_header", n)
+    written = _document_files(release, books, "sie", ".se", missing, "utf-8")
+    return written.select("book_id", "year_label", "n_lines", "n_bytes")
+
+
+def sie_cp437(release: Release, books: Books) -> DataFrame:
+    """Code page 437 copies of the books whose every line encodes; returns the lines that do not."""
+    bad = release.table("not_in_cp437", document(release, books).where(~cp437_encodable(F.col("line"))))
+    _document_files(release, books, "sie_cp437", "_cp437.se", bad.select("book_id").distinct(), "cp437")
+    return bad.select("book_id", "line_no", "line")
+
+
 def write_ledger_csv(books: Books, out: str) -> DataFrame:
     """Ledger CSV per book in posting-time order; returns the files read back."""
-    led = ledger_full(books)
-    rows = led.select("book_id", yyyymmdd(F.col("post_date")).alias("post_date"), "enter_date",
-                      "description", "tx_guid", "memo", "name", "account_type",
-                      F.col("code").cast("string").alias("code"), "invoice_id", "customer_id",
-                      "customer_name", "vendor_id", "vendor_name", F.col("value").cast("string").alias("value"),
-                      "post_time", "split_guid", "invoice_guid")
-    root = f"{out}/ledger"
-    write_csv(rows, root, LEDGER_CSV_COLUMNS, ["book_id"], ["post_time", "split_guid", "invoice_guid"])
-    back = number_file_rows(read_csv(books.txns.sparkSession, root, LEDGER_CSV_COLUMNS, ["book_id"]),
-                            ["book_id"])
-    return _of_run(back.select("book_id", "row_no", *LEDGER_CSV_COLUMNS), books)
-
-
-def _write_statement(books: Books, df: DataFrame, out: str, name: str) -> DataFrame:
-    labelled = df.join(periods(books), ["book_id", "year_code"]).select(
-        "book_id", F.year("end_date").alias("year_label"), "code",
-        F.col("code").cast("string").alias("code_text"), money(F.col("value")).alias("value_text"))
-    rows = labelled.select("book_id", "year_label", "code", F.col("code_text").alias("code_out"),
-                           F.col("value_text").alias("value_out"))
-    root = f"{out}/{name}"
-    write_csv(rows.withColumnRenamed("code", "_code").withColumnRenamed("code_out", "code")
-              .withColumnRenamed("value_out", "value"),
-              root, ["code", "value"], ["book_id", "year_label"], ["_code"])
-    back = read_csv(books.txns.sparkSession, root, ["code", "value"], ["book_id", "year_label"])
-    return _of_run(back.select("book_id", "year_label", "code", "value"), books)
+    return _alone(books, out, ledger_csv)
 
 
 def write_balance_csv(books: Books, out: str) -> DataFrame:
     """'code,value' closing balances per book and period, named by the period's end year."""
-    return _write_statement(books, closing_balances(books), out, "balans")
+    return _alone(books, out, balance_csv)
 
 
 def write_result_csv(books: Books, out: str) -> DataFrame:
     """'code,value' profit-and-loss movements per book and period, named by end year."""
-    return _write_statement(books, profit_loss(books), out, "resultat")
+    return _alone(books, out, result_csv)
 
 
 def write_vat_csv(books: Books, out: str) -> DataFrame:
     """'code,month,Debit,Kredit' per book, by code then month."""
-    v = vat_debit_credit(books).select(
-        "book_id", F.col("code").alias("_code"), F.col("month").alias("_month"),
-        F.col("code").cast("string").alias("code"), iso_day(F.col("month")).alias("month"),
-        money(F.col("debit")).alias("Debit"), money(F.col("credit")).alias("Kredit"))
-    root = f"{out}/moms"
-    cols = ["code", "month", "Debit", "Kredit"]
-    write_csv(v, root, cols, ["book_id"], ["_code", "_month"])
-    return _of_run(read_csv(books.txns.sparkSession, root, cols, ["book_id"]).select("book_id", *cols), books)
+    return _alone(books, out, vat_csv)
 
 
 def write_vat_total_csv(books: Books, out: str) -> DataFrame:
     """'code,month,value' net VAT per book, by code then month."""
-    v = vat_totals(books).select(
-        "book_id", F.col("code").alias("_code"), F.col("month").alias("_month"),
-        F.col("code").cast("string").alias("code"), iso_day(F.col("month")).alias("month"),
-        money(F.col("value")).alias("value"))
-    root = f"{out}/moms_total"
-    cols = ["code", "month", "value"]
-    write_csv(v, root, cols, ["book_id"], ["_code", "_month"])
-    return _of_run(read_csv(books.txns.sparkSession, root, cols, ["book_id"]).select("book_id", *cols), books)
-
+    return _alone(books, out, vat_total_csv)
 
-def _document_with_year(books: Books) -> DataFrame:
-    return sie_document(books).join(_year0_label(books), "book_id")
 
+def write_sie_file(books: Books, out: str, all_books: bool = False) -> DataFrame:
+    """One UTF-8 interchange file per book (named by book and year-0 end year).
 
-def write_sie_file(books: Books, out: str, check_headers: bool = True) -> DataFrame:
-    """One UTF-8 interchange file per book (named by book and year-0 end year)."""
-    if check_headers:
+    Books without header lines get none; with ``all_books`` (for a set of books that
+    someone asked for) they stop the run before anything is written.
+    """
+    if all_books:
         require_headers(books)
-    root = f"{out}/sie"
-    write_text(_document_with_year(books), root, ["book_id", "year_label"], ["line_no"])
-    stats = text_file_stats(books.txns.sparkSession, root, ["book_id", "year_label"])
-    return _of_run(stats.select("book_id", "year_label", "n_lines", "n_bytes"), books)
+    return _alone(books, out, sie_file)
 
 
 def write_sie_cp437(books: Books, out: str) -> DataFrame:
     """Code page 437 copies of the books whose every line encodes; returns the lines that do not."""
-    doc = _document_with_year(books)
-    bad = doc.where(~cp437_encodable(F.col("line")))
-    good = doc.join(bad.select("book_id").distinct(), "book_id", "left_anti")
-    root = f"{out}/sie_cp437"
-    stats = write_encoded_text(good, root, "cp437")
-    spark = books.txns.sparkSession
-    (stats.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("book_id").parquet(f"{root}/_parts"))
-    return _of_run(bad.select("book_id", "line_no", "line"), books)
+    return _alone(books, out, sie_cp437)
 
 
-def cp437_parts(spark: SparkSession, out: str) -> DataFrame:
-    """(book_id, year_label, part, n_lines, n_bytes) of the written code page 437 files."""
-    return spark.read.schema(STATS_SCHEMA).parquet(f"{out}/sie_cp437/_parts")
+# Stages -------------------------------------------------------------------
 
+def ledger_stage(release: Release, books: Books) -> DataFrame:
+    """Write the ledger CSV and the reject table; keep the ledger as a table."""
+    books.stored("checked_journal", lambda: checked_journal(books))
+    books.use("ledger", release.table("ledger_table", build_ledger(books)))
+    release.table("rejects", rejected_rows(books))
+    ledger_csv(release, books)
+    return ledger_full(books).select("book_id", "split_guid", "invoice_guid", "tx_guid", "post_date", "description", "memo",
+                                     "code", "invoice_id", "customer_id", "vendor_id", "value")
+
+
+def statements_stage(release: Release, books: Books) -> DataFrame:
+    """Balance and result CSV files, plus summary and net-result tables."""
+    balance_csv(release, books)
+    result_csv(release, books)
+    release.table("balance_summary", balance_summary(books))
+    release.table("net_result", net_result(books))
+    bal = closing_balances(books).withColumn("statement", F.lit("balans"))
+    res = profit_loss(books).withColumn("statement", F.lit("resultat"))
+    return bal.unionByName(res).join(period_files(books), ["book_id", "year_code"]).select(
+        "book_id", "statement", "year_label", "code", F.col("value").cast(AMOUNT))
+
+
+def vat_stage(release: Release, books: Books) -> DataFrame:
+    """The two monthly VAT CSV reports."""
+    vat_csv(release, books)
+    vat_total_csv(release, books)
+    return vat_debit_credit(books)
+
+
+def interchange_stage(release: Release, books: Books) -> DataFrame:
+    """Interchange files in UTF-8 and code page 437, and the imbalanced vouchers."""
+    sie_file(release, books)
+    sie_cp437(release, books)
+    release.table("imbalanced_vouchers", imbalanced_vouchers(books))
+    return document(release, books)
 
-# Stages -------------------------------------------------------------------
 
 def ledger_export(books: Books, out: str) -> DataFrame:
-    """Stage 1: write the ledger CSV and the reject table; keep the ledger as a table."""
-    spark = books.txns.sparkSession
-    table = f"{out}/ledger_table"
-    (ledger_full(books).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("book_id").parquet(table))
-    (rejected_rows(books).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("book_id").parquet(f"{out}/rejects"))
-    kept = _of_run(spark.read.schema(ledger_full(books).schema).parquet(table), books)
-    books.use("ledger", kept)
-    write_ledger_csv(books, out)
-    return kept.select("book_id", "split_guid", "invoice_guid", "tx_guid", "post_date", "description", "memo",
-                       "code", "invoice_id", "customer_id", "vendor_id", "value")
+    return _alone(books, out, ledger_stage)
 
 
 def statements_export(books: Books, out: str) -> DataFrame:
-    """Stage 2: balance and result CSV files, plus summary and net-result tables."""
-    write_balance_csv(books, out)
-    write_result_csv(books, out)
-    for name, df in [("balance_summary", balance_summary(books)), ("net_result", net_result(books))]:
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("book_id").parquet(f"{out}/{name}"))
-    lab = periods(books).select("book_id", "year_code", F.year("end_date").alias("year_label"))
-    bal = closing_balances(books).withColumn("statement", F.lit("balans"))
-    res = profit_loss(books).withColumn("statement", F.lit("resultat"))
-    return bal.unionByName(res).join(lab, ["book_id", "year_code"]).select(
-        "book_id", "statement", "year_label", "code", F.col("value").cast(AMOUNT))
+    return _alone(books, out, statements_stage)
 
 
 def vat_report_export(books: Books, out: str) -> DataFrame:
-    """Stage 3: the two monthly VAT CSV reports."""
-    write_vat_csv(books, out)
-    write_vat_total_csv(books, out)
-    return vat_debit_credit(books)
+    return _alone(books, out, vat_stage)
 
 
 def interchange_export(books: Books, out: str) -> DataFrame:
-    """Stage 4: interchange files in UTF-8 and code page 437, and the imbalanced vouchers."""
+    """Stage 4 alone; fails before writing anything when a book has no header."""
     require_headers(books)
-    write_sie_file(books, out, check_headers=False)
-    write_sie_cp437(books, out)
-    (imbalanced_vouchers(books).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("book_id").parquet(f"{out}/imbalanced_vouchers"))
-    return sie_document(books)
+    return _alone(books, out, interchange_stage)
+
+
+REPORT_FILES = ["ledger", "balans", "resultat", "moms", "moms_total", "sie", "sie_cp437"]
+
+
+def all_reports(books: Books, out: str) -> Release:
+    """All four stages as one run, whose outputs become current together."""
+    release = Release(run_books(books), out)
+    for stage in (ledger_stage, statements_stage, vat_stage, interchange_stage):
+        stage(release, books)
+    release.publish()
+    return release
 
 
 def annual_report_run(spark: SparkSession, path: str, out: str, book_ids: list[str] | None = None) -> DataFrame:
@@ -216,43 +268,31 @@ def annual_report_run(spark: SparkSession, path: str, out: str, book_ids: list[s
     """
     books = read_books(spark, path, book_ids, materialize=True)
     require_headers(books)
-    ledger_export(books, out)
-    statements_export(books, out)
-    vat_report_export(books, out)
-    interchange_export(books, out)
-
-    y0 = _year0_label(books)
-
-    def per_book(root: str, cols: list[str], parts: list[str], name: str) -> DataFrame:
-        df = read_csv(spark, root, cols, parts).groupBy(*parts).agg(F.count(F.lit(1)).alias("n_lines"))
-        if "year_label" not in parts:
-            df = df.join(y0, "book_id")
-        return df.select("book_id", F.lit(name).alias("file"), "year_label", "n_lines")
-
-    files = [
-        per_book(f"{out}/ledger", LEDGER_CSV_COLUMNS, ["book_id"], "ledger"),
-        per_book(f"{out}/balans", ["code", "value"], ["book_id", "year_label"], "balans"),
-        per_book(f"{out}/resultat", ["code", "value"], ["book_id", "year_label"], "resultat"),
-        per_book(f"{out}/moms", ["code", "month", "Debit", "Kredit"], ["book_id"], "moms"),
-        per_book(f"{out}/moms_total", ["code", "month", "value"], ["book_id"], "moms_total"),
-        text_file_stats(spark, f"{out}/sie", ["book_id", "year_label"]).select(
-            "book_id", F.lit("sie").alias("file"), "year_label", "n_lines"),
-        cp437_parts(spark, out).groupBy("book_id", "year_label").agg(
-            F.sum("n_lines").alias("n_lines")).select("book_id", F.lit("sie_cp437").alias("file"),
-                                                      "year_label", "n_lines"),
-    ]
-    manifest = files[0]
-    for f in files[1:]:
-        manifest = manifest.unionByName(f)
-    return _of_run(manifest.select("book_id", "file", F.col("year_label").cast("int"),
-                                   F.col("n_lines").cast("long")), books)
+    files = all_reports(books, out).written().where(F.col("path").isNotNull() & F.col("file").isin(REPORT_FILES))
+    return files.select("book_id", "file", "year_label", "n_lines")
+
+
+def calendar_year_run(spark: SparkSession, path: str, headers: str, year: int, out: str,
+                      book_ids: list[str] | None = None) -> DataFrame:
+    """The yearly run from raw tables, a folder of ``<book_id>_header.se`` files and a calendar year.
+
+    For every book with transactions the current year is ``year`` and the previous one
+    the year before. Books without a header file get all files but the document, and are
+    listed in the table ``without_header``. Returns the lines of the written documents.
+    """
+    raw = {name: read_table(spark, path, name, book_ids) for name in
+           ("txns", "splits", "accounts", "invoices", "customers", "book_vendors")}
+    raw["fiscal_years"] = calendar_periods(raw["txns"], year)
+    raw["book_headers"] = read_header_files(spark, headers).join(raw["fiscal_years"], "book_id", "left_semi")
+    books = books_from_raw(raw, materialize=True)
+    return document(all_reports(books, out), books)
 
 
 # Jobs of (spark, path) ----------------------------------------------------
 
-def default_output(spark: SparkSession, path: str, job: str) -> str:
-    """A new output folder below the shared work folder for one run of a job."""
-    return f"{work_root(spark)}/bokslut-out/{os.path.basename(os.path.normpath(path))}/{job}-{uuid.uuid4().hex}"
+def default_output(spark: SparkSession, path: str) -> str:
+    """The place below the shared work folder where jobs on the tables of ``path`` keep their outputs."""
+    return f"{work_root(spark)}/bokslut-out/{os.path.basename(os.path.normpath(path))}"
 
 
 def _job_books(spark: SparkSession, path: str) -> Books:
@@ -260,48 +300,48 @@ def _job_books(spark: SparkSession, path: str) -> Books:
 
 
 def ledger_csv_job(spark: SparkSession, path: str) -> DataFrame:
-    return write_ledger_csv(_job_books(spark, path), default_output(spark, path, "ledger_csv"))
+    return write_ledger_csv(_job_books(spark, path), default_output(spark, path))
 
 
 def balance_csv_job(spark: SparkSession, path: str) -> DataFrame:
-    return write_balance_csv(_job_books(spark, path), default_output(spark, path, "balance_csv"))
+    return write_balance_csv(_job_books(spark, path), default_output(spark, path))
 
 
 def result_csv_job(spark: SparkSession, path: str) -> DataFrame:
-    return write_result_csv(_job_books(spark, path), default_output(spark, path, "result_csv"))
+    return write_result_csv(_job_books(spark, path), default_output(spark, path))
 
 
 def vat_csv_job(spark: SparkSession, path: str) -> DataFrame:
-    return write_vat_csv(_job_books(spark, path), default_output(spark, path, "vat_csv"))
+    return write_vat_csv(_job_books(spark, path), default_output(spark, path))
 
 
 def vat_total_csv_job(spark: SparkSession, path: str) -> DataFrame:
-    return write_vat_total_csv(_job_books(spark, path), default_output(spark, path, "vat_total_csv"))
+    return write_vat_total_csv(_job_books(spark, path), default_output(spark, path))
 
 
 def sie_file_job(spark: SparkSession, path: str) -> DataFrame:
-    return write_sie_file(_job_books(spark, path), default_output(spark, path, "sie_file"))
+    return write_sie_file(_job_books(spark, path), default_output(spark, path))
 
 
 def sie_cp437_job(spark: SparkSession, path: str) -> DataFrame:
-    return write_sie_cp437(_job_books(spark, path), default_output(spark, path, "sie_cp437"))
+    return write_sie_cp437(_job_books(spark, path), default_output(spark, path))
 
 
 def ledger_export_job(spark: SparkSession, path: str) -> DataFrame:
-    return ledger_export(_job_books(spark, path), default_output(spark, path, "ledger_export"))
+    return ledger_export(_job_books(spark, path), default_output(spark, path))
 
 
 def statements_export_job(spark: SparkSession, path: str) -> DataFrame:
-    return statements_export(_job_books(spark, path), default_output(spark, path, "statements_export"))
+    return statements_export(_job_books(spark, path), default_output(spark, path))
 
 
 def vat_report_export_job(spark: SparkSession, path: str) -> DataFrame:
-    return vat_report_export(_job_books(spark, path), default_output(spark, path, "vat_report_export"))
+    return vat_report_export(_job_books(spark, path), default_output(spark, path))
 
 
 def interchange_export_job(spark: SparkSession, path: str) -> DataFrame:
-    return interchange_export(_job_books(spark, path), default_output(spark, path, "interchange_export"))
+    return interchange_export(_job_books(spark, path), default_output(spark, path))
 
 
 def annual_report_run_job(spark: SparkSession, path: str) -> DataFrame:
-    return annual_report_run(spark, path, default_output(spark, path, "annual_report_run"))
+    return annual_report_run(spark, path, default_output(spark, path))

@@ -4,53 +4,38 @@ Each table is read with its declared schema. Rows sharing an identity
 ((book_id, guid); (book_id, year_code) for fiscal years; (book_id, line_no)
 for header lines) are copies of one record when their content is equal and
 a conflict otherwise. Copies are written once; every row of a conflicting
-identity goes to a quarantine table with its table name, in a folder of the run
-(``_quarantine/<run>``), so a conflict that has been settled is not in the latest.
-Output tables are partitioned by book_id and overwritten dynamically, so
-re-ingesting a book replaces only that book's rows.
+identity goes to a quarantine table with its table name (``<table>_conflicts``).
+
+A load replaces all that was there of its books, in every table and at once when it
+is done (see ``bokslut.sinks.releases``), also where a book has no rows left. Other
+books stay as they are.
 """
 
 from __future__ import annotations
 
-import uuid
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pyspark.sql.types import StringType, StructField, StructType
-
 from bokslut.schemas import TABLES
+from bokslut.sinks.releases import Release
 from bokslut.sources.tables import read_table
 
 
-def _write(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("book_id").parquet(path))
-
-
-def ingest_table(spark: SparkSession, source: str, out: str, name: str, run: str) -> DataFrame:
+def ingest_table(release: Release, raw: DataFrame, name: str) -> DataFrame:
     """Ingest one table; returns (table_name, book_id, rows_read, rows_written, repeats, quarantined)."""
     schema, key = TABLES[name]
-    raw = read_table(spark, source, name)
     content = F.struct(*[F.col(f.name) for f in schema.fields])
     per_key = raw.groupBy(*key).agg(F.countDistinct(content).alias("_versions"))
     flagged = raw.join(per_key, list(key))
     conflict = F.col("_versions") > 1
-    quarantine = flagged.where(conflict).drop("_versions").withColumn("table_name", F.lit(name))
-    clean = flagged.where(~conflict).drop("_versions").distinct()
-    _write(clean.select(*[f.name for f in schema.fields]), f"{out}/{name}.parquet")
-    _write(quarantine, f"{out}/_quarantine/{run}/{name}")
+    clean = release.table(f"{name}.parquet", flagged.where(~conflict).drop("_versions").distinct().select(*schema.names), by_book=True)
+    held = release.table(f"{name}_conflicts", flagged.where(conflict).drop("_versions").withColumn("table_name", F.lit(name)))
+
+    def counted(rows: DataFrame, column: str) -> DataFrame:
+        return rows.groupBy("book_id").agg(F.count(F.lit(1)).alias(column))
 
-    books_in = raw.groupBy("book_id").agg(F.count(F.lit(1)).alias("rows_read"))
-    written = (spark.read.schema(schema).parquet(f"{out}/{name}.parquet")
-               .join(books_in.select("book_id"), "book_id", "left_semi")
-               .groupBy("book_id").agg(F.count(F.lit(1)).alias("rows_written")))
-    held = (spark.read.schema(StructType(schema.fields + [StructField("table_name", StringType())])).parquet(f"{out}/_quarantine/{run}/{name}")
-            .join(books_in.select("book_id"), "book_id", "left_semi")
-            .groupBy("book_id").agg(F.count(F.lit(1)).alias("quarantined")))
-    stats = (books_in.join(written, "book_id", "left").join(held, "book_id", "left")
-             .fillna(0, ["rows_written", "quarantined"]))
+    stats = (counted(raw, "rows_read").join(counted(clean, "rows_written"), "book_id", "left")
+             .join(counted(held, "quarantined"), "book_id", "left").fillna(0, ["rows_written", "quarantined"]))
     return stats.select(
         F.lit(name).alias("table_name"), "book_id", "rows_read", "rows_written",
         (F.col("rows_read") - F.col("quarantined") - F.col("rows_written")).alias("repeats"),
@@ -59,8 +44,13 @@ def ingest_table(spark: SparkSession, source: str, out: str, name: str, run: str
 
 def ingest_books(spark: SparkSession, source: str, out: str) -> DataFrame:
     """Ingest all eight raw tables from ``source`` into ``out``; returns the per-book counts."""
-    result, run = None, f"{datetime.now():%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:8]}"
+    raw = {name: read_table(spark, source, name) for name in TABLES}
+    ids = None
+    for table in raw.values():
+        ids = table.select("book_id") if ids is None else ids.unionByName(table.select("book_id"))
+    release, result = Release(ids, out), None
     for name in TABLES:
-        stats = ingest_table(spark, source, out, name, run)
+        stats = ingest_table(release, raw[name], name)
         result = stats if result is None else result.unionByName(stats)
+    release.publish()
     return result

@@ -1,7 +1,7 @@
 """Read the raw book tables of many companies with declared schemas.
 
-Each table is read from ``<path>/<name>.parquet`` (a file, or a folder such as
-the one written by :mod:`bokslut.sources.ingest`, partitioned by ``book_id``).
+Each table is read from ``<path>/<name>.parquet``: a file, a folder of files, or
+the loads that :mod:`bokslut.sources.ingest` wrote there.
 Repeated transaction and split rows (copies sharing their identity columns)
 are kept once.
 """
@@ -18,17 +18,23 @@ from pyspark.sql import functions as F
 from bokslut.config import DEFAULT_CONFIG, LedgerConfig
 from bokslut.schemas import TABLES
 from bokslut.session import work_root
+from bokslut.sinks.releases import all_outputs, read_current
 
 
 def read_table(spark: SparkSession, path: str, name: str,
                books: Iterable[str] | None = None) -> DataFrame:
     """One raw table with its declared schema, optionally limited to some books.
 
-    The book filter is a plain predicate on ``book_id`` so that it reaches the
-    Parquet scan (row-group skipping, or partition pruning on ingested tables).
+    Of ingested tables, each book's latest load is read. The book filter is a
+    plain predicate on ``book_id`` so that it reaches the Parquet scan
+    (row-group skipping, or partition pruning on ingested tables).
     """
     schema, _ = TABLES[name]
-    df = spark.read.schema(schema).parquet(f"{path.rstrip('/')}/{name}.parquet")
+    path = path.rstrip("/")
+    if all_outputs(spark, path).isEmpty():
+        df = spark.read.schema(schema).parquet(f"{path}/{name}.parquet")
+    else:
+        df = read_current(spark, path, f"{name}.parquet", schema)
     if books is not None:
         df = df.where(F.col("book_id").isin(list(books)))
     return df

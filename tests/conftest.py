@@ -11,6 +11,7 @@ import tempfile
 import pytest
 
 from bokslut.session import build_session
+from bokslut.sinks.releases import current_outputs
 
 
 def data_dir(scale: str) -> str:
@@ -29,6 +30,12 @@ def spark():
     yield session
 
 
+def current_files(spark, out: str) -> dict[tuple, bytes]:
+    """Content of every current report file, by book, report and year code."""
+    rows = current_outputs(spark, out).where("n_lines IS NOT NULL").collect()
+    return {(r.book_id, r.file, r.year_code): open(r.path, "rb").read() for r in rows}
+
+
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import glob
 import os
 from decimal import Decimal
 
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 from bokslut.functions.formatting import money
 from bokslut.plans import exports, jobs
 from bokslut.sources.tables import read_books
+from tests.conftest import current_files
 from tests.golden import TRANSACTIONS, golden_rows, write_tables
 
 
@@ -158,9 +158,9 @@ def test_unencodable_memo_skips_code_page_copy(spark, scratch):
     out = scratch + "/out"
     bad = exports.write_sie_cp437(books, out).collect()
     assert len(bad) == 1 and "€" in bad[0].line
-    assert glob.glob(os.path.join(out, "sie_cp437", "book_id=g", "*", "*.se")) == []
+    assert current_files(spark, out) == {}
     exports.write_sie_file(books, out)
-    assert glob.glob(os.path.join(out, "sie", "book_id=g", "*", "part-*"))
+    assert "Euro €" in current_files(spark, out)["g", "sie", 0].decode()
 
 
 def test_missing_header_fails_before_writing(spark, scratch):

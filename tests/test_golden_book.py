@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import glob
-import os
 from decimal import Decimal
 
 import pytest
 
 from bokslut.plans import exports, jobs
 from bokslut.sources.tables import read_books
+from tests.conftest import current_files
 from tests.golden import GOLDEN_DOCUMENT, golden_rows, write_tables
 
 
@@ -71,13 +70,9 @@ def test_files(spark, golden, scratch):
 
     stats = exports.write_sie_file(books, scratch).collect()
     assert [(r.year_label, r.n_lines) for r in stats] == [(2024, GOLDEN_DOCUMENT.count("\n"))]
-    files = sorted(glob.glob(os.path.join(scratch, "sie", "book_id=g", "year_label=2024", "part-*")))
-    text = "".join(open(f, encoding="utf-8").read() for f in files)
-    assert text == GOLDEN_DOCUMENT
+    assert current_files(spark, scratch)["g", "sie", 0] == GOLDEN_DOCUMENT.encode()
 
     bad = exports.write_sie_cp437(books, scratch).collect()
     assert bad == []
-    parts = sorted(glob.glob(os.path.join(scratch, "sie_cp437", "book_id=g", "year_label=2024", "part-*.se")))
-    data = b"".join(open(f, "rb").read() for f in parts)
-    assert data == GOLDEN_DOCUMENT.encode("cp437")
+    assert current_files(spark, scratch)["g", "sie_cp437", 0] == GOLDEN_DOCUMENT.encode("cp437")
     assert "åäöÅÄÖ".encode("cp437") == bytes.fromhex("868494 8f8e99".replace(" ", ""))
