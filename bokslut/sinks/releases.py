@@ -63,10 +63,13 @@ class Release:
         self.books, self.names = books.select("book_id").distinct(), []
         self.listings: list[DataFrame] = []
 
+    def folder(self, name: str) -> str:
+        return f"{self.out}/{name}/run={self.run}"
+
     def files(self, name: str, lines: DataFrame, files: DataFrame, order: list[str | Column], suffix: str, header: str = "",
               encoding: str = "utf-8") -> DataFrame:
         """Write one file for each row of ``files`` (see ``write_files``); returns what was written."""
-        written = write_files(lines, files, order, f"{self.out}/{name}/run={self.run}", f"{self.out}/parts/{self.run}-{name}",
+        written = write_files(lines, files, order, self.folder(name), f"{self.out}/parts/{self.run}-{name}",
                               f"{self.out}/listings/run={self.run}/{name}", suffix, header, encoding)
         self.names.append(name)
         self.listings.append(written.withColumn("file", F.lit(name)))
@@ -77,7 +80,7 @@ class Release:
 
     def table(self, name: str, rows: DataFrame, by_book: bool = False) -> DataFrame:
         """Write a table that has a ``book_id``; returns it as written. ``by_book`` gives each book a folder."""
-        path = f"{self.out}/{name}/run={self.run}"
+        path = self.folder(name)
         if by_book:  # rebalancing splits large books and puts small ones together
             rows.hint("rebalance", "book_id").write.partitionBy("book_id").parquet(path)
         else:
