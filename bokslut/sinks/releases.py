@@ -24,14 +24,21 @@ OUTPUTS = ("version long, run string, book_id string, file string, year_label in
            "n_lines long, n_bytes long, sha256 string")
 
 
-def all_outputs(spark: SparkSession, out: str) -> DataFrame:
-    """Every row of the list, of earlier runs too; empty where no run has finished."""
+def has_releases(spark: SparkSession, out: str) -> bool:
     try:
-        return spark.read.schema(OUTPUTS).parquet(f"{out}/current")
+        spark.read.schema(OUTPUTS).parquet(f"{out}/current")
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], OUTPUTS)
+        return False
+    return True
+
+
+def all_outputs(spark: SparkSession, out: str) -> DataFrame:
+    """Every row of the list, of earlier runs too; empty where no run has finished."""
+    if has_releases(spark, out):
+        return spark.read.schema(OUTPUTS).parquet(f"{out}/current")
+    return spark.createDataFrame([], OUTPUTS)
 
 
 def latest_version(spark: SparkSession, out: str) -> int:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from bokslut.config import DEFAULT_CONFIG, LedgerConfig
 from bokslut.schemas import TABLES
 from bokslut.session import work_root
-from bokslut.sinks.releases import all_outputs, read_current
+from bokslut.sinks.releases import has_releases, read_current
 
 
 def read_table(spark: SparkSession, path: str, name: str,
@@ -31,10 +31,10 @@ def read_table(spark: SparkSession, path: str, name: str,
     """
     schema, _ = TABLES[name]
     path = path.rstrip("/")
-    if all_outputs(spark, path).isEmpty():
-        df = spark.read.schema(schema).parquet(f"{path}/{name}.parquet")
-    else:
+    if has_releases(spark, path):
         df = read_current(spark, path, f"{name}.parquet", schema)
+    else:
+        df = spark.read.schema(schema).parquet(f"{path}/{name}.parquet")
     if books is not None:
         df = df.where(F.col("book_id").isin(list(books)))
     return df

@@ -34,7 +34,21 @@ def test_ingest_counts_copies_and_conflicts(spark, scratch):
     assert books.txns.count() == 8
     again = {(r.table_name, r.book_id): r for r in ingest_books(spark, src, out).collect()}
     assert again[("txns", "g")].rows_written == 8
-    assert spark.read.parquet(os.path.join(out, "txns.parquet")).count() == 8
+    assert read_books(spark, out).txns.count() == 8
+
+
+def test_load_replaces_all_rows_of_its_books(spark, scratch):
+    """A customer becomes a conflict, so its book has none left; a book that is not in the load keeps what it had."""
+    out, a, b = os.path.join(scratch, "out"), golden_rows("g"), golden_rows("h")
+    ingest_books(spark, write_tables(spark, {k: a[k] + b[k] for k in a}, os.path.join(scratch, "both")), out)
+    a["customers"] = [("c1", "g", "K1", name, True, "") for name in ("Åkeri AB", "Another name")]
+    stats = {(r.table_name, r.book_id): r for r in ingest_books(spark, write_tables(spark, a, os.path.join(scratch, "one")), out).collect()}
+    c = stats["customers", "g"]
+    assert (c.rows_read, c.rows_written, c.repeats, c.quarantined) == (2, 0, 0, 2)
+    books = read_books(spark, out)
+    assert [r.book_id for r in books.customers.collect()] == ["h"]
+    assert {(r.book_id, r["count"]) for r in books.txns.groupBy("book_id").count().collect()} == {("g", 9), ("h", 9)}
+    assert read_books(spark, out, ["h"]).customers.count() == 1
 
 
 def test_numbering_is_gapless_and_independent_of_partitioning(spark):
