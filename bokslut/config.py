@@ -18,6 +18,12 @@ class LedgerConfig:
     # VAT accounts reported per month: 1650 VAT receivable, 2611/2612/2614
     # output VAT, 2641/2645 input VAT, 2650 VAT settlement.
     vat_codes: tuple[int, ...] = (1650, 2611, 2612, 2614, 2641, 2645, 2650)
+    # Output and input VAT of the quarterly return; a transaction on a settlement account pays an earlier return.
+    output_vat_codes: tuple[int, ...] = (2611, 2612, 2614)
+    input_vat_codes: tuple[int, ...] = (2641, 2645)
+    settlement_codes: tuple[int, ...] = (1650, 2650)
+    # Cash and bank accounts, first and last.
+    cash_codes: tuple[int, int] = (1900, 1999)
     # First profit-and-loss code; everything below is a balance account.
     result_from: int = 3000
     # Upper end (exclusive) of the first balance summary group.

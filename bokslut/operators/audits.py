@@ -18,7 +18,7 @@ from bokslut.operators.journal import invoice_matches, journal
 from bokslut.operators.ledger import ledger_full, rejected_rows
 from bokslut.operators.objects import unowned_invoices
 from bokslut.operators.statements import AMOUNT, periods
-from bokslut.operators.vouchers import imbalanced_vouchers, vouchers
+from bokslut.operators.vouchers import imbalanced_vouchers, voucher_rows, vouchers
 from bokslut.session import work_root
 from bokslut.sources.tables import Books
 
@@ -152,6 +152,23 @@ def vendor_purchases(books: Books) -> DataFrame:
     return _party_amounts(books, "vendor_id")
 
 
+def unusual_vouchers(books: Books) -> DataFrame:
+    """Vouchers that combine accounts, in debit and credit, as no other company does.
+
+    ``pattern`` lists a voucher's accounts with the sign of their sum. Vouchers are
+    counted per book and pattern first, so a pattern that all companies use is no burden.
+    """
+    splits = voucher_rows(books).groupBy("book_id", "tx_guid", "split_guid").agg(F.first("code").alias("code"), F.first("value").alias("value"))
+    sums = splits.groupBy("book_id", "tx_guid", "code").agg(F.sum("value").cast(AMOUNT).alias("value"))
+    sides = F.array_sort(F.collect_list(F.when(F.col("value") != 0, F.struct("code", F.when(F.col("value") > 0, "+").otherwise("-").alias("side")))))
+    found = sums.groupBy("book_id", "tx_guid").agg(
+        sides.alias("sides"), F.coalesce(F.sum(F.when(F.col("value") > 0, F.col("value"))), F.lit(0)).cast(AMOUNT).alias("amount")).select(
+        "book_id", "tx_guid", "amount", F.array_join(F.transform("sides", lambda s: F.concat(s["code"].cast("string"), s["side"])), " ").alias("pattern"))
+    per_book = found.groupBy("book_id", "pattern").agg(F.count("*").alias("n_same"))
+    own = per_book.groupBy("pattern").agg(F.count("*").alias("n_books"), F.first("book_id").alias("book_id"), F.first("n_same").alias("n_same"))
+    return found.join(own.where("n_books = 1").drop("n_books"), ["book_id", "pattern"]).select("book_id", "tx_guid", "pattern", "n_same", "amount")
+
+
 def settlement_groups(books: Books) -> DataFrame:
     """Connected groups of transactions linked through shared invoice lots.
 

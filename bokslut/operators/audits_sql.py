@@ -116,3 +116,14 @@ SELECT book_id, CAST(1 AS BIGINT) AS position, '#DIM 8 Kund' AS line FROM b
 UNION ALL SELECT book_id, 2, '#DIM 9 Leverantör' FROM b
 UNION ALL SELECT book_id, 3, '#DIM 10 Faktura' FROM b
 """
+
+UNUSUAL_VOUCHERS_SQL = """
+, sp AS (SELECT DISTINCT book_id, tx_guid, split_guid, code, value FROM cy WHERE description IS NOT NULL)
+, cs AS (SELECT book_id, tx_guid, code, SUM(value) AS value FROM sp GROUP BY ALL)
+, pt AS (
+  SELECT book_id, tx_guid, coalesce(SUM(value) FILTER (WHERE value > 0), 0) AS amount,
+         coalesce(string_agg(code || CASE WHEN value > 0 THEN '+' ELSE '-' END, ' ' ORDER BY code) FILTER (WHERE value <> 0), '') AS pattern
+  FROM cs GROUP BY book_id, tx_guid)
+SELECT book_id, tx_guid, pattern, count(*) OVER (PARTITION BY book_id, pattern) AS n_same, amount FROM pt
+WHERE NOT EXISTS (SELECT 1 FROM pt o WHERE o.pattern = pt.pattern AND o.book_id <> pt.book_id)
+"""

@@ -187,6 +187,22 @@ def account_daily_balances(books: Books) -> DataFrame:
             .where(F.col("day") >= F.col("year0_start")).select("book_id", "code", "day", "movement", "balance"))
 
 
+def cash_flow(books: Books) -> DataFrame:
+    """Where the money on cash and bank accounts came from (above 0) and went, per month and counter account.
+
+    A row without a code holds what a month's transactions leave unexplained, as when
+    one of their splits was rejected.
+    """
+    is_cash = F.col("code").between(*books.config.cash_codes)
+    sums = ledger_full(books).groupBy("book_id", "tx_guid", "post_date", "code").agg(F.sum("value").alias("value"))
+    touched = F.max(is_cash).over(Window.partitionBy("book_id", "tx_guid"))
+    moved = sums.withColumn("touched", touched).where("touched").withColumn("month", F.last_day("post_date"))
+    per_code = moved.groupBy("book_id", "month", "code").agg(F.sum("value").alias("value"))
+    rest = per_code.groupBy("book_id", "month").agg(F.sum("value").alias("value")).where("value != 0")
+    return per_code.where(~is_cash).select("book_id", "month", "code", (-F.col("value")).cast(AMOUNT).alias("value")).unionByName(
+        rest.select("book_id", "month", F.lit(None).cast("long").alias("code"), F.col("value").cast(AMOUNT)))
+
+
 def net_result_percentiles(books: Books, accuracy: int = 10000) -> DataFrame:
     """Approximate 10th, 50th and 90th percentiles of net results across books, per year.
 

@@ -100,3 +100,15 @@ SELECT d.book_id, d.code, d.day, CAST(coalesce(m.value, 0) AS DECIMAL(38,8)) AS
 FROM days d LEFT JOIN daily m USING (book_id, code, day)
 ASOF LEFT JOIN running r ON r.book_id = d.book_id AND r.code = d.code AND r.day <= d.day
 """
+
+CASH_FLOW_SQL = """
+, moved AS (
+  SELECT *, last_day(post_date) AS month, code BETWEEN 1900 AND 1999 AS cash FROM ledger l WHERE EXISTS (
+    SELECT 1 FROM ledger x WHERE x.book_id = l.book_id AND x.tx_guid = l.tx_guid AND x.code BETWEEN 1900 AND 1999))
+, explained AS (SELECT book_id, month, code, -SUM(value) AS value FROM moved WHERE NOT cash GROUP BY ALL)
+, rest AS (
+  SELECT c.book_id, c.month, c.value - coalesce(e.value, 0) AS value
+  FROM (SELECT book_id, month, SUM(value) AS value FROM moved WHERE cash GROUP BY ALL) c
+  LEFT JOIN (SELECT book_id, month, SUM(value) AS value FROM explained GROUP BY ALL) e USING (book_id, month))
+SELECT book_id, month, code, value FROM explained UNION ALL SELECT book_id, month, NULL, value FROM rest WHERE value <> 0
+"""

@@ -22,3 +22,13 @@ VAT_MONTH_NET_SQL = VAT_ROWS_CTE + """
 SELECT book_id, month, CAST(SUM(value) AS DECIMAL(38,8)) AS value, count(*) AS n_codes
 FROM tot GROUP BY book_id, month
 """
+
+VAT_RETURN_SQL = """
+, vr AS (
+  SELECT *, last_day(date_trunc('quarter', post_date) + INTERVAL 2 MONTH) AS quarter FROM ledger l
+  WHERE code IN (2611, 2612, 2614, 2641, 2645) AND NOT EXISTS (
+    SELECT 1 FROM ledger x WHERE x.book_id = l.book_id AND x.tx_guid = l.tx_guid AND x.code IN (1650, 2650)))
+, q AS (SELECT book_id, quarter, coalesce(-SUM(value) FILTER (WHERE code < 2640), 0) AS output_vat,
+               coalesce(SUM(value) FILTER (WHERE code > 2640), 0) AS input_vat FROM vr GROUP BY book_id, quarter)
+SELECT *, output_vat - input_vat AS net_vat FROM q
+"""

@@ -10,11 +10,13 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bokslut.operators import account_tree as T
 from bokslut.operators import audits as A
 from bokslut.operators import journal as J
 from bokslut.operators import ledger as L
 from bokslut.operators import number_series as N
 from bokslut.operators import objects as O
+from bokslut.operators import receivables as R
 from bokslut.operators import statements as S
 from bokslut.operators import vat as V
 from bokslut.operators import vouchers as W
@@ -310,3 +312,27 @@ def voucher_number_gaps(spark: SparkSession, path: str) -> DataFrame:
 
 def interchange_check(spark: SparkSession, path: str) -> DataFrame:
     return C.interchange_check(_stored_books(spark, path))
+
+
+def vat_return(spark: SparkSession, path: str) -> DataFrame:
+    return V.vat_return(_books(spark, path))
+
+
+def aged_receivables(spark: SparkSession, path: str) -> DataFrame:
+    return R.aged_receivables(_books(spark, path))
+
+
+def payment_times(spark: SparkSession, path: str) -> DataFrame:
+    return R.payment_times(_books(spark, path))
+
+
+def account_tree_balances(spark: SparkSession, path: str) -> DataFrame:
+    return T.account_tree_balances(_books(spark, path))
+
+
+def cash_flow(spark: SparkSession, path: str) -> DataFrame:
+    return S.cash_flow(_books(spark, path))
+
+
+def unusual_vouchers(spark: SparkSession, path: str) -> DataFrame:
+    return A.unusual_vouchers(_stored_books(spark, path))

@@ -67,8 +67,11 @@ class Release:
 
     def __init__(self, books: DataFrame, out: str):
         self.spark, self.out, self.run = books.sparkSession, out.rstrip("/"), f"r{uuid.uuid4().hex}"
-        self.books, self.names = books.select("book_id").distinct(), []
+        self.names: list[str] = []
         self.listings: list[DataFrame] = []
+        path = f"{self.folder('listings')}/books"
+        books.select("book_id").distinct().write.parquet(path)
+        self.books = self.spark.read.parquet(path)
 
     def folder(self, name: str) -> str:
         return f"{self.out}/{name}/run={self.run}"
@@ -77,7 +80,7 @@ class Release:
               encoding: str = "utf-8") -> DataFrame:
         """Write one file for each row of ``files`` (see ``write_files``); returns what was written."""
         written = write_files(lines, files, order, self.folder(name), f"{self.out}/parts/{self.run}-{name}",
-                              f"{self.out}/listings/run={self.run}/{name}", suffix, header, encoding)
+                              f"{self.folder('listings')}/{name}", suffix, header, encoding)
         self.names.append(name)
         self.listings.append(written.withColumn("file", F.lit(name)))
         return written
@@ -98,8 +101,7 @@ class Release:
 
     def written(self) -> DataFrame:
         """The files and tables of this run, as they are listed."""
-        missing = self.books.select("book_id", F.explode(F.array(*map(F.lit, self.names))).alias("file"))
-        rows = missing
+        rows = self.books.select("book_id", F.explode(F.array(*map(F.lit, self.names))).alias("file"))
         for listing in self.listings:
             rows = rows.unionByName(listing, allowMissingColumns=True)
         for column in [*FILE_KEYS[1:], "path", "n_lines", "n_bytes", "sha256"]:

@@ -6,10 +6,12 @@ import os
 
 import pytest
 
+from bokslut.operators import account_tree_sql as TQ
 from bokslut.operators import audits_sql as AQ
 from bokslut.operators import journal_sql as JQ
 from bokslut.operators import number_series_sql as NQ
 from bokslut.operators import objects_sql as OQ
+from bokslut.operators import receivables_sql as RQ
 from bokslut.operators import statements_sql as SQ
 from bokslut.operators import vat_sql as VQ
 from bokslut.operators import vouchers_sql as WQ
@@ -77,6 +79,12 @@ CASES = {
     "sie_transactions": (jobs.sie_transactions, XQ.SIE_TRANSACTIONS_SQL),
     "sie_vouchers": (jobs.sie_vouchers, XQ.SIE_VOUCHERS_SQL),
     "sie_document": (jobs.sie_document, XQ.SIE_DOCUMENT_SQL),
+    "vat_return": (jobs.vat_return, VQ.VAT_RETURN_SQL),
+    "aged_receivables": (jobs.aged_receivables, RQ.AGED_RECEIVABLES_SQL),
+    "payment_times": (jobs.payment_times, RQ.PAYMENT_TIMES_SQL),
+    "account_tree_balances": (jobs.account_tree_balances, TQ.ACCOUNT_TREE_BALANCES_SQL),
+    "cash_flow": (jobs.cash_flow, SQ.CASH_FLOW_SQL),
+    "unusual_vouchers": (jobs.unusual_vouchers, AQ.UNUSUAL_VOUCHERS_SQL),
     "interchange_check": (jobs.interchange_check, XQ.INTERCHANGE_CHECK_SQL),
     "account_daily_balances": (jobs.account_daily_balances, SQ.ACCOUNT_DAILY_BALANCES_SQL),
     "voucher_number_gaps": (jobs.voucher_number_gaps, NQ.VOUCHER_NUMBER_GAPS_SQL),
