@@ -26,12 +26,13 @@ from bokslut.operators.statements import (AMOUNT, balance_summary, calendar_peri
                                           periods, profit_loss)
 from bokslut.operators.vat import vat_debit_credit, vat_totals
 from bokslut.operators.vouchers import imbalanced_vouchers
+from bokslut.plans.rollover import roll_over
 from bokslut.plans.sie import books_without_header, cp437_encodable, header_books, sie_document
 from bokslut.session import work_root
 from bokslut.sinks.files import READ_CSV_OPTIONS, csv_line, number_file_rows
 from bokslut.sinks.releases import Release
 from bokslut.sources.headers import read_header_files
-from bokslut.sources.tables import Books, books_from_raw, read_books, read_table
+from bokslut.sources.tables import Books, books_from_raw, read_books, read_raw, read_table
 
 log = logging.getLogger(__name__)
 
@@ -345,3 +346,7 @@ def interchange_export_job(spark: SparkSession, path: str) -> DataFrame:
 
 def annual_report_run_job(spark: SparkSession, path: str) -> DataFrame:
     return annual_report_run(spark, path, default_output(spark, path))
+
+
+def book_rollover_job(spark: SparkSession, path: str) -> DataFrame:
+    return roll_over(read_raw(spark, path), f"{default_output(spark, path)}/next-year")

@@ -16,7 +16,8 @@ from bokslut.operators import statements_sql as SQ
 from bokslut.operators import vat_sql as VQ
 from bokslut.operators import vouchers_sql as WQ
 from bokslut.operators.sql import with_ledger
-from bokslut.plans import jobs
+from bokslut.plans import exports, jobs
+from bokslut.plans import rollover_sql as LQ
 from bokslut.plans import sie_sql as XQ
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
@@ -85,6 +86,7 @@ CASES = {
     "account_tree_balances": (jobs.account_tree_balances, TQ.ACCOUNT_TREE_BALANCES_SQL),
     "cash_flow": (jobs.cash_flow, SQ.CASH_FLOW_SQL),
     "unusual_vouchers": (jobs.unusual_vouchers, AQ.UNUSUAL_VOUCHERS_SQL),
+    "book_rollover": (exports.book_rollover_job, LQ.OPENING_LINES_SQL),
     "interchange_check": (jobs.interchange_check, XQ.INTERCHANGE_CHECK_SQL),
     "account_daily_balances": (jobs.account_daily_balances, SQ.ACCOUNT_DAILY_BALANCES_SQL),
     "voucher_number_gaps": (jobs.voucher_number_gaps, NQ.VOUCHER_NUMBER_GAPS_SQL),
