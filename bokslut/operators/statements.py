@@ -67,7 +67,7 @@ def calendar_periods(book_ids: DataFrame, year: int) -> DataFrame:
 
 def daily_movements(books: Books) -> DataFrame:
     """Ledger sums per (book, code, posting day): the input of every period figure."""
-    return books.memo("daily", lambda: ledger_full(books).groupBy("book_id", "code", "post_date").agg(
+    return books.stored("daily", lambda: ledger_full(books).groupBy("book_id", "code", "post_date").agg(
         F.sum("value").alias("value"), F.count(F.lit(1)).alias("n_rows")))
 
 
