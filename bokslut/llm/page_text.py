@@ -2,12 +2,15 @@
 
 Elements with the same chain of tags around them play the same role on a host's
 pages, and their chains nest into its template. What stands in such an element,
-outside the template elements within it, is a slot. A text that occurs exactly as
-often as its element on every page belongs to the template itself, like a slogan or
-a list of links; the texts of all other slots are the article, however many
-elements it is spread over. What page furniture holds (menus, adverts, forms,
+outside the template elements within it, is a slot. A text outside ``<article>`` that
+occurs exactly as often as its element on every page belongs to the template itself,
+like a slogan or a list of links; the texts of all other slots are the article, however
+many elements it is spread over. What page furniture holds (menus, adverts, forms,
 comments and the like, told by element or class name) changes from page to page
-like an article does, and is left out by name.
+like an article does, and is left out by name. Inside ``<article>`` a class name
+alone is no proof: such a block is left out if the host's template has it, that is, if
+it stands on at least two different pages and half of all; a box that an author put
+into one text stays.
 
 Occurrences are compared by hashes, so a host may have any number of pages.
 """
@@ -15,7 +18,7 @@ Occurrences are compared by hashes, so a host may have any number of pages.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from hashlib import blake2b
 from html import unescape
@@ -28,7 +31,7 @@ from pyspark.sql import functions as F
 from bokslut.llm.texts import small_batches
 
 MARKUP = re.compile(r"(?is)<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe)\b.*?(?:</\1\s*>|\Z)"
-                    r"|<[!?][^>]*>|<(/?)([a-z][a-z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>")
+                    r"|<[!?][^<>]*+>|<(/?)([a-z][a-z0-9-]*+)((?:[^<>\"']++|\"[^\"]*+\"|'[^']*+')*+)>")
 NAMED = re.compile(r"""(?i)\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""")
 EMPTY = {"br", "img", "hr", "meta", "link", "input", "wbr", "source", "col", "area", "base", "embed", "track", "param"}
 # Elements that carry text; others are part of a template.
@@ -39,7 +42,7 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "del", "dfn", "
 FURNITURE = {"nav", "header", "footer", "aside", "form", "button", "select", "head", "title", "menu", "dialog"}
 WHOLE = {"html", "body", "main", "article"}  # hold the article, whatever their class names say of the layout
 SPREAD = 64  # parts that a host's pages are dealt into
-FEWEST = 5   # pages of different text that show what a host repeats
+FEWEST = 2   # pages of different text that show what a host repeats
 # Parts of class names, ids and roles of page furniture.
 NAMES = re.compile(r"(?i)(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|menu|"
                    r"modal|nav\w*|newsletter|notices?|popup|promo\w*|related|replies|share|sharing|sidebar|social|"
@@ -47,13 +50,17 @@ NAMES = re.compile(r"(?i)(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comme
 
 
 class Element(NamedTuple):
-    """An open element: its name, the role and number of the slot its text is in, and whether it is page furniture."""
+    """An open element: its name, the role and number of the slot its text is in, and whether it is page furniture.
+
+    ``box`` is the role of the outermost element around it, in an article, that has a name of page furniture; 0 if none.
+    """
 
     name: str
     role: int
     slot: int
     furniture: bool
     in_article: bool
+    box: int
 
 
 def digest(text: str) -> int:
@@ -61,24 +68,31 @@ def digest(text: str) -> int:
 
 
 def tag_of(found: re.Match) -> str:
-    """The name of an opening tag, lower-cased, with its class names, id and role."""
+    """The name of an opening tag, lower-cased, with its class names, id and role.
+
+    Numbers are left out, since many sites number a page's elements by the page.
+    """
     names = " ".join(a or b or c for a, b, c in NAMED.findall(found[4])) if "=" in found[4] else ""
-    return f"{found[3].lower()} {names}".strip()
+    return f"{found[3].lower()} {re.sub('[0-9]+', '', names)}".strip()
+
+
+def is_furniture(name: str, in_article: bool) -> bool:
+    """Whether an element is page furniture by its own name; the header of an article holds its title."""
+    return name in FURNITURE and not (in_article and name == "header")
 
 
-def is_furniture(tag: str, in_article: bool) -> bool:
-    """Whether a tag is one of page furniture; the header of an article holds its title."""
+def has_furniture_name(tag: str, in_article: bool) -> bool:
+    """Whether a tag's class names, id or role are those of page furniture."""
     name, _, names = tag.partition(" ")
-    if name in WHOLE and not (name == "article" and in_article):
+    if not names or name in WHOLE and not (name == "article" and in_article):
         return False
-    if in_article:
-        names = re.sub(r"(?i)header", "", names)
-    return name in FURNITURE and not (in_article and name == "header") or bool(names) and bool(NAMES.search(names))
+    return bool(NAMES.search(re.sub(r"(?i)header", "", names) if in_article else names))
 
 
 def walk(html: str) -> Iterator[tuple[str, Element, bool]]:
     """Pieces of text with the element they are in, and whether a new block starts."""
-    stack = [Element("", 0, 0, False, False)]
+    stack = [Element("", 0, 0, False, False, 0)]
+    opened = Counter()
     at, new_block, slots = 0, True, 0
     for found in MARKUP.finditer(html):
         if found.start() > at:
@@ -92,19 +106,25 @@ def walk(html: str) -> Iterator[tuple[str, Element, bool]]:
         if name == "br":
             yield " ", stack[-1], False
         elif found[2]:
-            if any(name == e.name for e in stack):
-                while stack.pop().name != name:
-                    pass
+            while opened[name]:
+                closed = stack.pop().name
+                opened[closed] -= 1
+                if closed == name:
+                    break
         elif name not in EMPTY and not found[4].endswith("/"):
             if name in ("p", "li") and stack[-1].name == name:
-                stack.pop()
+                opened[stack.pop().name] -= 1
             around, tag = stack[-1], tag_of(found)
-            role, slot = around.role, around.slot
-            if name not in TEXT | INLINE:
+            role, slot, box = around.role, around.slot, around.box
+            named = has_furniture_name(tag, around.in_article)
+            if name not in TEXT | INLINE or named and around.in_article:
                 slots += 1
-                role, slot = digest(f"{role} {tag}"), slots
-            stack.append(Element(name, role, slot, around.furniture or is_furniture(tag, around.in_article),
-                                 around.in_article or name == "article"))
+                role, slot = digest(f"{role} {name if name in WHOLE else tag}"), slots
+            if named and around.in_article:
+                box = box or role
+            stack.append(Element(name, role, slot, around.furniture or is_furniture(name, around.in_article)
+                                 or named and not around.in_article, around.in_article or name == "article", box))
+            opened[name] += 1
     if at < len(html):
         yield html[at:], stack[-1], new_block
 
@@ -116,7 +136,7 @@ def text_of(html: str, template: list[int] | None) -> str:
     for text, element, new_block in walk(html):
         if new_block or not blocks:
             blocks.append([])
-        if not element.furniture and element.role not in repeated:
+        if not element.furniture and element.role not in repeated and element.box not in repeated:
             blocks[-1].append(text)
     lines = (" ".join(unescape("".join(b)).split()) for b in blocks)
     return "\n".join(line for line in lines if line)
@@ -125,23 +145,31 @@ def text_of(html: str, template: list[int] | None) -> str:
 def slots_of_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per page and role: the least and greatest hash of the texts in its slots, and their length.
 
-    Role 0 is the page itself and always there. Pages are told apart by their
+    Boxes in an article have no hashes, and the rest of an article is left out: its
+    texts never belong to the template. Role 0 is the page itself and always there. Pages are told apart by their
     text, so that copies of one article do not make it a template.
     """
     for batch in small_batches(batches, "html"):
         out: dict[str, list] = {k: [] for k in ("host", "page", "role", "least", "most", "chars")}
         for host, html in zip(*(c.to_pylist() for c in batch.columns)):
             slots = defaultdict(list)
+            article, boxes = [], set()
             for text, element, _ in walk(html):
                 if not element.furniture and (text := text.strip()):
-                    slots[element.role, element.slot].append(text)
-            roles: dict[int, list[tuple[int, int]]] = {0: []}
+                    if element.in_article:
+                        article.append(text)
+                        boxes.add(element.box)
+                    else:
+                        slots[element.role, element.slot].append(text)
+            whole = "\n".join(article)
+            roles: dict[int, list[tuple[int | None, int]]] = {0: [(None, len(whole))]}
             for (role, _), texts in slots.items():
                 text = "\n".join(texts)
                 roles.setdefault(role, []).append((digest(text), len(text)))
-            page = digest(str(roles))
+            page = digest(f"{roles} {whole}")
+            roles |= {box: [(None, 0)] for box in boxes if box}
             for role, texts in roles.items():
-                hashes = [h for h, _ in texts]
+                hashes = [h for h, _ in texts if h is not None]
                 for k, v in zip(out, (host, page, role, min(hashes, default=None), max(hashes, default=None),
                                       sum(n for _, n in texts))):
                     out[k].append(v)
@@ -149,21 +177,23 @@ def slots_of_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def templates(pages: DataFrame) -> DataFrame:
-    """``host`` and ``template``: the roles whose slots hold the same text on every page that has them.
+    """``host`` and ``template``: the roles whose slots hold the same text on every page that has them, and boxes in articles.
 
-    They stand on half of the host's pages or more. Where they would hold half of
-    its text, the host has nothing but near copies of a page, and no template is told.
+    They stand on half of the host's pages or more. Where equal texts would hold half of
+    all text, the host has nothing but near copies of a page, and only boxes are told.
     """
     slots = (pages.select("host", "html")
              .mapInArrow(slots_of_pages, "host string, page long, role long, least long, most long, chars long").distinct())
     roles = slots.groupBy("host", "role").agg(F.count("*").alias("pages"), F.min("least").alias("least"),
                                               F.max("most").alias("most"), F.sum("chars").alias("chars"))
-    same = F.when(F.expr(f"least = most AND pages >= {FEWEST}"), F.struct("role", "pages", "chars"))
+    box = F.expr("least IS NULL AND role != 0")
+    told = F.when(F.expr(f"pages >= {FEWEST}") & (F.expr("least = most") | box), F.struct("role", "pages", "chars", box.alias("box")))
     hosts = roles.groupBy("host").agg(F.max("pages").alias("all_pages"), F.sum("chars").alias("all_chars"),
-                                      F.collect_list(same).alias("same"))
-    return (hosts.withColumn("same", F.expr("filter(same, s -> 2 * s.pages >= all_pages)"))
-            .where("size(same) > 0 AND 2 * aggregate(same, 0L, (n, s) -> n + s.chars) < all_chars")
-            .select("host", F.col("same.role").alias("template")))
+                                      F.collect_list(told).alias("told"))
+    return (hosts.withColumn("told", F.expr("filter(told, s -> 2 * s.pages >= all_pages)"))
+            .withColumn("copies", F.expr("2 * aggregate(told, 0L, (n, s) -> n + s.chars) >= all_chars"))
+            .withColumn("told", F.expr("filter(told, s -> s.box OR NOT copies)")).where("size(told) > 0")
+            .select("host", F.col("told.role").alias("template")))
 
 
 def main_text(pages: DataFrame) -> DataFrame:

@@ -1,6 +1,10 @@
 """Articles taken from pages whose layout the test makes up."""
 
-from bokslut.llm.page_text import main_text
+from time import perf_counter
+
+import pytest
+
+from bokslut.llm.page_text import main_text, text_of
 
 
 def page(body, extra=""):
@@ -37,3 +41,32 @@ def test_articles_in_several_parts(spark):
     for i in range(8):
         assert got[i] == "\n".join(p.strip() for p in parts(i))
         assert got[100 + i] == f"{i}\nOne article, many times, and nothing else here."
+
+
+def texts(spark, pages):
+    rows = [(i, "http://a.example/", html) for i, html in enumerate(pages)]
+    return [r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
+
+
+def test_body_names_differ_by_page(spark):
+    """Made-up pages of a host that writes the number or the topic of a page into the names of its body; three are enough."""
+    pages = [f'<body class="postid-{i} topic-{t}"><div id="post-{i}"><p>Text {i}</p><p>More of {t}, and a bit more.</p></div><div class="x">We care</div>'
+             for i, t in enumerate(("tea", "rain", "wool"))]
+    assert texts(spark, pages) == [f"Text {i}\nMore of {t}, and a bit more." for i, t in enumerate(("tea", "rain", "wool"))]
+
+
+def test_boxes_in_articles(spark):
+    """Made-up articles: a box of one author stays, whatever its class; one that stands on all pages goes. An equal byline stays."""
+    own = ('<div class="notice">Mind the step</div>', '<p class="share price">Up by 3</p>', "", "", "")
+    pages = [f'<article><h1>Title {i}</h1><div class="byline">By Ann</div>{box}<p>Text {i}</p><div class="ad"><p>Buy {i}</p></div></article>'
+             for i, box in enumerate(own)]
+    said = ("Mind the step\n", "Up by 3\n", "", "", "")
+    assert texts(spark, pages) == [f"Title {i}\nBy Ann\n{s}Text {i}" for i, s in enumerate(said)]
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<a", "a", "<div>", "<!", '<a "', "<a '\"", "</p>", "<p>x", "<div class=x", "<!--", "&"])
+def test_long_broken_pages(piece):
+    """A page of a million characters, made up of one piece of markup, takes time in proportion to its length."""
+    start = perf_counter()
+    text_of(piece * (1_000_000 // len(piece)), None)
+    assert perf_counter() - start < 20
