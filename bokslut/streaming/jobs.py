@@ -1,7 +1,9 @@
 """Stream jobs of (spark, path): the raw files under ``path`` arrive as the streams.
 
 ``txns.parquet`` and ``splits.parquet``, each a file or a folder of part files, are
-read with a file-stream source (in file order); the other tables are static. State and checkpoint live below the
+read with a file-stream source (in file order); the other tables are static. All files
+that wait are one batch: each batch reads back what is stored of its transactions, so a
+batch for every file would read that once per file. State and checkpoint live below the
 shared work folder, fixed per input and job, so a rerun resumes instead of
 starting over. Each job returns its report over the maintained ledger once
 all available input has been processed.
@@ -28,7 +30,7 @@ def file_stream(spark: SparkSession, folder: str, table: str, schema) -> DataFra
     """The files of one table. A stream reads folders only, so a table of one file is picked by its name."""
     name = f"{table}.parquet"
     path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}")
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+    reader = spark.readStream.schema(schema)
     if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
         return reader.parquet(path.toString())
     return reader.option("pathGlobFilter", name).parquet(folder)
@@ -37,7 +39,7 @@ def file_stream(spark: SparkSession, folder: str, table: str, schema) -> DataFra
 def _maintained(spark: SparkSession, path: str, job: str):
     static = read_books(spark, path)
     place = hashlib.sha256(path.rstrip("/").encode()).hexdigest()[:16]  # folders of one name stay apart
-    state = f"{work_root(spark)}/bokslut-stream/v2/{os.path.basename(os.path.normpath(path))}-{place}/{job}"
+    state = f"{work_root(spark)}/bokslut-stream/v3/{os.path.basename(os.path.normpath(path))}-{place}/{job}"
     ls = run(spark, file_stream(spark, path, "txns", TXNS), file_stream(spark, path, "splits", SPLITS),
              static, state)
     return maintained_books(spark, ls, static)

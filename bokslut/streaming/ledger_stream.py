@@ -5,11 +5,13 @@ invoices, parties and fiscal periods are static. A transaction's ledger rows
 depend only on its own transaction row, its splits and the static tables, so
 each micro-batch:
 
-1. stores the arrived rows under ``<state>/txns/batch_id=<n>/book_id=<b>``
-   and ``<state>/splits/...`` (overwritten if the batch is replayed);
-2. recomputes the ledger rows of every transaction the batch touched, from
-   all rows stored up to this batch, into ``<state>/ledger/batch_id=<n>``,
-   and records the touched keys in ``<state>/touched/batch_id=<n>``.
+1. stores the arrived rows under ``<state>/arrivals/batch_id=<n>``, by table
+   and part (overwritten if the batch is replayed). A book is in one of a fixed
+   number of parts, so the number of files does not grow with that of the books;
+2. recomputes the ledger rows of every transaction the batch touched, from its
+   own rows and those that earlier batches stored of these transactions, into
+   ``<state>/ledger/batch_id=<n>``, and records the touched keys in
+   ``<state>/touched/batch_id=<n>``.
 
 The current ledger takes, per transaction, the rows of the latest batch that
 touched it. No watermark is set, so no row is dropped for lateness; a split
@@ -23,12 +25,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from bokslut.operators.ledger import ledger_full
 from bokslut.schemas import SPLITS, TXNS
 from bokslut.sources.tables import Books, books_from_raw
 
+PARTS = 16  # of the stored arrivals; a batch reads back only those that hold its books
+
 
 def arrivals(txns: DataFrame, splits: DataFrame) -> DataFrame:
     """One stream of tagged arrivals, so both tables advance in the same micro-batches."""
@@ -39,12 +42,6 @@ def arrivals(txns: DataFrame, splits: DataFrame) -> DataFrame:
                                        s_struct.alias("s"))))
 
 
-def _stored(spark: SparkSession, root: str, schema: StructType, upto: int) -> DataFrame:
-    """Rows stored by batches 0..upto (partition pruning on batch_id)."""
-    full = StructType(schema.fields + [StructField("batch_id", LongType(), True)])
-    return spark.read.schema(full).parquet(root).where(F.col("batch_id") <= upto).drop("batch_id")
-
-
 class LedgerState:
     """Folders of one maintained ledger below ``state``."""
 
@@ -54,38 +51,38 @@ class LedgerState:
     def path(self, name: str) -> str:
         return f"{self.state}/{name}"
 
+    def _arrived(self, spark: SparkSession, kind: str) -> DataFrame:
+        """Stored rows of one table, with ``batch_id`` and ``part``."""
+        name, schema = {"txn": ("t", TXNS), "split": ("s", SPLITS)}[kind]
+        stored = f"{name} {schema.simpleString()}, batch_id long, kind string, part int"
+        return spark.read.schema(stored).parquet(self.path("arrivals")).where(F.col("kind") == kind).select(f"{name}.*", "batch_id", "part")
+
     def process(self, batch: DataFrame, batch_id: int, static_raw: dict[str, DataFrame], config) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
-        try:
-            t = batch.where(F.col("kind") == "txn").select("t.*")
-            s = batch.where(F.col("kind") == "split").select("s.*")
-            # Stored by batch and book: a batch reads back only the books it
-            # touched (dynamic partition pruning on book_id).
-            t.write.mode("overwrite").partitionBy("book_id").parquet(f"{self.path('txns')}/batch_id={batch_id}")
-            s.write.mode("overwrite").partitionBy("book_id").parquet(f"{self.path('splits')}/batch_id={batch_id}")
-            touched = (t.select("book_id", F.col("guid").alias("tx_guid"))
-                       .unionByName(s.select("book_id", "tx_guid")).distinct())
-            touched.write.mode("overwrite").parquet(f"{self.path('touched')}/batch_id={batch_id}")
+        part = F.pmod(F.hash(F.coalesce("t.book_id", "s.book_id")), F.lit(PARTS)).alias("part")
+        (batch.select("*", part).write.mode("overwrite").partitionBy("kind", "part")
+         .parquet(f"{self.path('arrivals')}/batch_id={batch_id}"))
+        t, s = self._arrived(spark, "txn"), self._arrived(spark, "split")
+        txns, splits = [df.where(F.col("batch_id") == batch_id) for df in (t, s)]
+        (txns.select("book_id", F.col("guid").alias("tx_guid"), "part").unionByName(splits.select("book_id", "tx_guid", "part"))
+         .distinct().write.mode("overwrite").parquet(f"{self.path('touched')}/batch_id={batch_id}"))
+        if batch_id > 0:
             touched = spark.read.parquet(f"{self.path('touched')}/batch_id={batch_id}")
-            keys_t = touched.select("book_id", F.col("tx_guid").alias("guid"))
-            books_touched = touched.select("book_id").distinct()
-            txns = (_stored(spark, self.path("txns"), TXNS, batch_id)
-                    .join(books_touched, "book_id", "left_semi").join(keys_t, ["book_id", "guid"], "left_semi"))
-            splits = (_stored(spark, self.path("splits"), SPLITS, batch_id)
-                      .join(books_touched, "book_id", "left_semi").join(touched, ["book_id", "tx_guid"], "left_semi"))
-            raw = dict(static_raw, txns=txns, splits=splits)
-            rows = ledger_full(books_from_raw(raw, config))
-            rows.write.mode("overwrite").parquet(f"{self.path('ledger')}/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
+            parts = [r.part for r in touched.select("part").distinct().collect()]
+            touched = touched.select("book_id", "tx_guid")
+            earlier = (F.col("batch_id") < batch_id) & F.col("part").isin(parts)
+            txns = txns.unionByName(t.where(earlier).join(touched.withColumnRenamed("tx_guid", "guid"), ["book_id", "guid"], "left_semi"))
+            splits = splits.unionByName(s.where(earlier).join(touched, ["book_id", "tx_guid"], "left_semi"))
+        rows = ledger_full(books_from_raw(dict(static_raw, txns=txns, splits=splits), config))
+        rows.write.mode("overwrite").parquet(f"{self.path('ledger')}/batch_id={batch_id}")
 
     def current_ledger(self, spark: SparkSession) -> DataFrame:
         """Ledger rows of each transaction from the latest batch that touched it."""
-        touched = spark.read.parquet(self.path("touched"))
+        touched, rows = [spark.read.parquet(self.path(name)) for name in ("touched", "ledger")]
+        if touched.agg(F.max("batch_id")).first()[0] == 0:
+            return rows.drop("batch_id")
         latest = touched.groupBy("book_id", "tx_guid").agg(F.max("batch_id").alias("batch_id"))
-        return spark.read.parquet(self.path("ledger")).join(latest, ["book_id", "tx_guid", "batch_id"],
-                                                            "left_semi").drop("batch_id")
+        return rows.join(latest, ["book_id", "tx_guid", "batch_id"], "left_semi").drop("batch_id")
 
 
 def run(spark: SparkSession, txns: DataFrame, splits: DataFrame, static: Books, state: str,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
 from pyspark.sql import functions as F
@@ -9,9 +10,10 @@ from pyspark.sql import functions as F
 from bokslut.operators.ledger import ledger_full
 from bokslut.operators.statements import closing_balances
 from bokslut.schemas import SPLITS, TXNS
+from bokslut.session import work_root
 from bokslut.sources.tables import read_books
 from bokslut.streaming.jobs import ledger_stream
-from bokslut.streaming.ledger_stream import maintained_books, run
+from bokslut.streaming.ledger_stream import PARTS, maintained_books, run
 from tests.compare import spark_rows
 from tests.golden import golden_rows, write_tables
 
@@ -90,3 +92,17 @@ def test_tables_of_several_part_files(spark, scratch):
     want = spark_rows(ledger_full(read_books(spark, path)).select(*LEDGER_KEY))
     got = spark_rows(ledger_stream(spark, path).select(*LEDGER_KEY))
     assert sorted(got, key=str) == sorted(want, key=str) and len(got) == 16
+
+
+def test_waiting_files_are_one_batch_and_books_share_folders(spark, scratch):
+    """Forty books, made up from one."""
+    books = [golden_rows(f"g{i}") for i in range(40)]
+    path = write_tables(spark, {k: [r for b in books for r in b[k]] for k in books[0]}, os.path.join(scratch, "books"))
+    txns = spark.read.parquet(f"{path}/txns.parquet").cache()
+    assert txns.count() == 360
+    txns.repartition(6).write.mode("overwrite").parquet(f"{path}/txns.parquet")
+    assert ledger_stream(spark, path).count() == 40 * 16
+    state = glob.glob(f"{work_root(spark)}/bokslut-stream/*/books-*/ledger_stream")
+    newest = max(state, key=os.path.getmtime)
+    assert len(glob.glob(f"{newest}/touched/batch_id=*")) == 1
+    assert len([d for d, _, files in os.walk(newest) if any(f.endswith(".parquet") for f in files)]) <= 2 * PARTS + 2
