@@ -26,3 +26,10 @@ def test_plan_shape(spark, name, capsys):
         spec = re.search(r" AS _we\d+#\d+L?\], \[([^\]]*)\]", args)
         assert spec and spec.group(1).strip(), "window without partition columns"
     assert "PushedFilters" in plan or "FileScan" in plan
+
+
+def test_matching_invoices_does_not_move_splits_again(spark, capsys):
+    jobs.ledger(spark, data_dir("sf0.001")).explain(mode="formatted")
+    plan = capsys.readouterr().out
+    moved = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[([^\]]*)\]", plan)
+    assert sum("memo#" in columns for columns in moved) == 1
