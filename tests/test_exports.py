@@ -115,3 +115,10 @@ def test_files_joined_from_many_tasks(spark, scratch):
     assert spark.read.parquet(f"{folders[2]}/stretches").where("book_id = 'one/large:book'").select("task").distinct().count() > 1
     spark.read.schema("value string, book_id string").text(folders[0]).createOrReplaceTempView("read_back")
     assert {r.book_id for r in spark.sql("SELECT DISTINCT book_id FROM read_back").collect()} == set(ids)
+
+
+def test_interchange_export_takes_all_books_with_headers(spark, scratch):
+    a, b = golden_rows("g"), golden_rows("h", headers=[])
+    path = write_tables(spark, {k: a[k] + b[k] for k in a}, os.path.join(scratch, "headed"))
+    lines = exports.interchange_export_job(spark, path).orderBy("line_no").collect()
+    assert "".join(f"{r.line}\n" for r in lines) == GOLDEN_DOCUMENT and {r.book_id for r in lines} == {"g"}
