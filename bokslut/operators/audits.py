@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bokslut.functions.parsing import ISO_PATTERN, code_number, posting_day, split_value
-from bokslut.operators.journal import invoice_matches, journal
-from bokslut.operators.ledger import ledger_full, rejected_rows
+from bokslut.operators.journal import invoice_matches
+from bokslut.operators.ledger import checked_journal, keep_journal, ledger_full, rejected_rows
 from bokslut.operators.objects import unowned_invoices
 from bokslut.operators.statements import AMOUNT, periods
 from bokslut.operators.vouchers import imbalanced_vouchers, voucher_rows, vouchers
@@ -215,10 +215,11 @@ def book_audit_summary(books: Books, cp437_failures: DataFrame | None = None) ->
     def counted(df: DataFrame, name: str) -> DataFrame:
         return df.groupBy("book_id").agg(F.count(F.lit(1)).alias(name))
 
+    keep_journal(books)
     fails = cp437_failures if cp437_failures is not None else sie_cp437_failures(books)
     out = books.fiscal_years.select("book_id").distinct()
     names = []
-    for df, name in [(journal(books), "journal_rows"), (rejected_rows(books), "rejected_rows"),
+    for df, name in [(checked_journal(books), "journal_rows"), (rejected_rows(books), "rejected_rows"),
                      (ledger_full(books), "ledger_rows"), (vouchers(books), "vouchers"),
                      (imbalanced_vouchers(books), "imbalanced_vouchers"),
                      (unowned_invoices(books), "unowned_invoices")]:

@@ -6,7 +6,10 @@ import re
 
 import pytest
 
+from bokslut.operators.audits import book_audit_summary
+from bokslut.operators.ledger import checked_journal, ledger_full
 from bokslut.plans import jobs
+from bokslut.sources.tables import read_books
 from tests.conftest import data_dir
 
 PLANNED = ["journal", "invoice_matches", "ledger", "rejected_rows", "closing_balances", "dense_balances",
@@ -33,3 +36,10 @@ def test_matching_invoices_does_not_move_splits_again(spark, capsys):
     plan = capsys.readouterr().out
     moved = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[([^\]]*)\]", plan)
     assert sum("memo#" in columns for columns in moved) == 1
+
+
+def test_audit_summary_builds_the_journal_once(spark):
+    books = read_books(spark, data_dir("sf0.001"), materialize=True)
+    book_audit_summary(books)
+    for rows in (checked_journal(books), ledger_full(books)):
+        assert all("/bokslut-tables/" in file or "fiscal_years" in file for file in rows.inputFiles())
