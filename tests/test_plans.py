@@ -8,7 +8,7 @@ import pytest
 
 from bokslut.operators.audits import book_audit_summary
 from bokslut.operators.ledger import checked_journal, ledger_full
-from bokslut.plans import jobs
+from bokslut.plans import exports, jobs
 from bokslut.sources.tables import read_books
 from tests.conftest import data_dir
 
@@ -43,3 +43,18 @@ def test_audit_summary_builds_the_journal_once(spark):
     book_audit_summary(books)
     for rows in (checked_journal(books), ledger_full(books)):
         assert all("/bokslut-tables/" in file or "fiscal_years" in file for file in rows.inputFiles())
+
+
+def test_calendar_periods_are_a_stored_table(spark, scratch, monkeypatch):
+    seen = []
+    monkeypatch.setattr(exports, "all_reports", lambda books, out: seen.append(books))
+    monkeypatch.setattr(exports, "document", lambda release, books: None)
+    exports.calendar_year_run(spark, data_dir("sf0.001"), write_headers(scratch), 2024, scratch)
+    assert all("/bokslut-tables/periods-" in file for file in seen[0].fiscal_years.inputFiles())
+
+
+def write_headers(folder: str) -> str:
+    """A header file made up for the test."""
+    with open(f"{folder}/a_header.se", "w") as f:
+        f.write("#FLAGGA 0\n")
+    return folder
