@@ -13,29 +13,43 @@ books stay as they are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bokslut.schemas import TABLES
+from bokslut.session import work_root
 from bokslut.sinks.releases import Release
 from bokslut.sources.tables import read_table
 
 
 def ingest_table(release: Release, raw: DataFrame, name: str) -> DataFrame:
-    """Ingest one table; returns (table_name, book_id, rows_read, rows_written, repeats, quarantined)."""
+    """Ingest one table; returns (table_name, book_id, rows_read, rows_written, repeats, quarantined).
+
+    Rows are moved once by identity, which brings copies and other versions of a record
+    together. Each different row is then stored with the number of its copies and of the
+    record's versions, and all outputs and counts are read from there.
+    """
     schema, key = TABLES[name]
-    content = F.struct(*[F.col(f.name) for f in schema.fields])
-    per_key = raw.groupBy(*key).agg(F.countDistinct(content).alias("_versions"))
-    flagged = raw.join(per_key, list(key))
-    conflict = F.col("_versions") > 1
-    clean = release.table(f"{name}.parquet", flagged.where(~conflict).drop("_versions").distinct().select(*schema.names), by_book=True)
-    held = release.table(f"{name}_conflicts", flagged.where(conflict).drop("_versions").withColumn("table_name", F.lit(name)))
-
-    def counted(rows: DataFrame, column: str) -> DataFrame:
-        return rows.groupBy("book_id").agg(F.count(F.lit(1)).alias(column))
-
-    stats = (counted(raw, "rows_read").join(counted(clean, "rows_written"), "book_id", "left")
-             .join(counted(held, "quarantined"), "book_id", "left").fillna(0, ["rows_written", "quarantined"]))
+    path = f"{work_root(raw.sparkSession)}/bokslut-tables/ingest-{uuid.uuid4().hex}"
+    versions = F.count(F.lit(1)).over(Window.partitionBy(*key))
+    identified = reduce(and_, [F.col(k).isNotNull() for k in key])
+    (raw.repartition(*key).groupBy(*schema.names).agg(F.count(F.lit(1)).alias("_copies"))
+     .withColumn("_versions", F.when(identified, versions).otherwise(0)).write.parquet(path, compression="zstd"))
+    rows = raw.sparkSession.read.parquet(path)
+    clean, conflict = F.col("_versions") == 1, F.col("_versions") > 1
+    copies = F.explode(F.sequence(F.lit(1), F.col("_copies")))
+    release.table_by_book(f"{name}.parquet", rows.where(clean).select(*schema.names), key)
+    release.table(f"{name}_conflicts", rows.where(conflict).select(*schema.names, copies.alias("_copy")).drop("_copy").withColumn("table_name", F.lit(name)))
+
+    def total(value: Column, where: Column) -> Column:
+        return F.sum(F.when(where, value).otherwise(0))
+
+    stats = rows.groupBy("book_id").agg(F.sum("_copies").alias("rows_read"), total(F.lit(1), clean).alias("rows_written"),
+                                        total(F.col("_copies"), conflict).alias("quarantined"))
     return stats.select(
         F.lit(name).alias("table_name"), "book_id", "rows_read", "rows_written",
         (F.col("rows_read") - F.col("quarantined") - F.col("rows_written")).alias("repeats"),

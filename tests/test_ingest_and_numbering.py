@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 from types import SimpleNamespace
 
@@ -51,6 +52,17 @@ def test_load_replaces_all_rows_of_its_books(spark, scratch):
     assert read_books(spark, out, ["h"]).customers.count() == 1
 
 
+def test_books_of_a_small_table_are_dealt_to_several_tasks(spark, scratch):
+    """Forty books, made up from one. Opening their files takes the time, so one task must not open them all."""
+    books = [golden_rows(f"g{i}") for i in range(40)]
+    src = write_tables(spark, {k: [r for b in books for r in b[k]] for k in books[0]}, os.path.join(scratch, "src"))
+    out = os.path.join(scratch, "out")
+    assert ingest_books(spark, src, out).where("repeats + quarantined = 0").count() == 40 * 8
+    files = glob.glob(f"{out}/accounts.parquet/run=*/book_id=*/part-*")
+    assert len(files) == 40 and len({os.path.basename(f).split("-")[1] for f in files}) > 4
+    assert read_books(spark, out).accounts.count() == 40 * len(books[0]["accounts"])
+
+
 def test_numbering_is_gapless_and_independent_of_partitioning(spark):
     path = data_dir("sf0.01")
     before = spark.conf.get("spark.sql.shuffle.partitions")
