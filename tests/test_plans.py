@@ -7,6 +7,7 @@ import re
 import pytest
 
 from bokslut.operators.audits import book_audit_summary
+from bokslut.operators.journal import journal
 from bokslut.operators.ledger import checked_journal, ledger_full
 from bokslut.plans import exports, jobs
 from bokslut.sources.tables import read_books
@@ -58,3 +59,8 @@ def write_headers(folder: str) -> str:
     with open(f"{folder}/a_header.se", "w") as f:
         f.write("#FLAGGA 0\n")
     return folder
+
+
+def test_matches_carry_only_what_reports_show(spark):
+    """Every match is moved with its invoice's columns, so an owner's guid, which no report reads, is left out."""
+    assert "owner_guid" not in journal(read_books(spark, data_dir("sf0.001"))).columns
