@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 def strip_line_feeds(c: Column) -> Column:
     """Delete every line feed; nothing is put in its place and '\\r' stays."""
-    return F.translate(c, "\n", "")
+    return F.replace(c, F.lit("\n"), F.lit(""))
 
 
 def strip_line_feeds_in(df: DataFrame, columns: list[str]) -> DataFrame:

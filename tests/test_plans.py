@@ -39,6 +39,14 @@ def test_matching_invoices_does_not_move_splits_again(spark, capsys):
     assert sum("memo#" in columns for columns in moved) == 1
 
 
+def test_matches_are_moved_without_splits(spark, capsys):
+    """What tells which splits match is in the splits themselves."""
+    jobs.ledger(spark, data_dir("sf0.001")).explain(mode="formatted")
+    plan = capsys.readouterr().out
+    moved = [columns for columns in re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[([^\]]*)\]", plan) if "txn_guid#" in columns]
+    assert moved and not any("invoice_guid#" in columns and "split_guid#" in columns for columns in moved)
+
+
 def test_audit_summary_builds_the_journal_once(spark):
     books = read_books(spark, data_dir("sf0.001"), materialize=True)
     book_audit_summary(books)
