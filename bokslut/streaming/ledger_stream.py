@@ -25,20 +25,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from bokslut.operators.ledger import ledger_full
 from bokslut.schemas import SPLITS, TXNS
-from bokslut.sources.tables import Books, books_from_raw
+from bokslut.sources.tables import SPLIT_COLUMNS, TXN_COLUMNS, Books, books_from_raw
 
 PARTS = 16  # of the stored arrivals; a batch reads back only those that hold its books
 
+# Arrivals are moved, sorted and stored with the columns that reports use.
+TXN_ROW, SPLIT_ROW = [StructType([schema[c] for c in columns]) for schema, columns in ((TXNS, TXN_COLUMNS), (SPLITS, SPLIT_COLUMNS))]
+
 
 def arrivals(txns: DataFrame, splits: DataFrame) -> DataFrame:
     """One stream of tagged arrivals, so both tables advance in the same micro-batches."""
-    t_struct = F.struct(*[F.col(f.name) for f in TXNS.fields])
-    s_struct = F.struct(*[F.col(f.name) for f in SPLITS.fields])
-    return (txns.select(F.lit("txn").alias("kind"), t_struct.alias("t"), F.lit(None).cast(SPLITS).alias("s"))
-            .unionByName(splits.select(F.lit("split").alias("kind"), F.lit(None).cast(TXNS).alias("t"),
+    t_struct, s_struct = F.struct(*TXN_COLUMNS), F.struct(*SPLIT_COLUMNS)
+    return (txns.select(F.lit("txn").alias("kind"), t_struct.alias("t"), F.lit(None).cast(SPLIT_ROW).alias("s"))
+            .unionByName(splits.select(F.lit("split").alias("kind"), F.lit(None).cast(TXN_ROW).alias("t"),
                                        s_struct.alias("s"))))
 
 
@@ -53,7 +56,7 @@ class LedgerState:
 
     def _arrived(self, spark: SparkSession, kind: str) -> DataFrame:
         """Stored rows of one table, with ``batch_id`` and ``part``."""
-        name, schema = {"txn": ("t", TXNS), "split": ("s", SPLITS)}[kind]
+        name, schema = {"txn": ("t", TXN_ROW), "split": ("s", SPLIT_ROW)}[kind]
         stored = f"{name} {schema.simpleString()}, batch_id long, kind string, part int"
         return spark.read.schema(stored).parquet(self.path("arrivals")).where(F.col("kind") == kind).select(f"{name}.*", "batch_id", "part")
 

@@ -11,7 +11,7 @@ from bokslut.operators.ledger import ledger_full
 from bokslut.operators.statements import closing_balances
 from bokslut.schemas import SPLITS, TXNS
 from bokslut.session import work_root
-from bokslut.sources.tables import read_books
+from bokslut.sources.tables import SPLIT_COLUMNS, TXN_COLUMNS, read_books
 from bokslut.streaming.jobs import ledger_stream
 from bokslut.streaming.ledger_stream import PARTS, maintained_books, run
 from tests.compare import spark_rows
@@ -83,6 +83,17 @@ def test_rerun_without_new_input_changes_nothing(spark, scratch):
     assert again.current_ledger(spark).where(F.col("value").isNull()).count() == 0
 
 
+def test_arrivals_are_stored_with_the_columns_that_reports_use(spark, scratch):
+    """Others, such as the state of reconciliation, would be sorted and written for nothing."""
+    rows = golden_rows()
+    static = read_books(spark, write_tables(spark, rows, os.path.join(scratch, "static")))
+    files, state = os.path.join(scratch, "files"), os.path.join(scratch, "state")
+    _arrival_files(spark, rows, files, [(list(range(9)), list(range(19)))])
+    run(spark, _stream(spark, files, "txns", TXNS), _stream(spark, files, "splits", SPLITS), static, state)
+    stored = spark.read.parquet(os.path.join(state, "arrivals")).schema
+    assert stored["t"].dataType.names == TXN_COLUMNS and stored["s"].dataType.names == SPLIT_COLUMNS
+
+
 def test_tables_of_several_part_files(spark, scratch):
     rows = golden_rows()
     path = write_tables(spark, rows | {"txns": [], "splits": []}, os.path.join(scratch, "parts"))
